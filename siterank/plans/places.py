@@ -24,7 +24,7 @@ def response_audit(spark: SparkSession, data_dir: str, quarantine_root: str | No
     parsed = pl.parse_place_responses(responses)
     bad = parsed.where(F.col("outcome").isin(pl.FAILED, pl.MALFORMED)).select(
         "response_id", "city_id", "district", "place_type", "tile", "requested_at", "http_status", "outcome", "body")
-    store.publish_table(bad, quarantine_root or warehouse_root(spark), "place_responses_quarantine")
+    store.publish_table(bad, quarantine_root or warehouse_root(spark, data_dir), "place_responses_quarantine")
     return pl.response_audit(responses)
 
 
@@ -47,7 +47,7 @@ def success_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_places(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build and publish ``places_ratings``; logs the ten best scores."""
-    root = warehouse or warehouse_root(spark)
+    root = warehouse or warehouse_root(spark, data_dir)
     path = store.publish_table(scored_places(spark, data_dir), root, "places_ratings")
     table = spark.read.parquet(path)
     best = pl.top_places(table)

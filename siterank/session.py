@@ -9,6 +9,7 @@ checkpoints).
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import time
@@ -65,14 +66,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or conf).rstrip("/")
 
 
-def warehouse_root(spark: SparkSession) -> str:
-    """Folder holding the published tables (``siterank.warehouse.dir``)."""
+def warehouse_root(spark: SparkSession, data_dir: str | None = None) -> str:
+    """Folder holding the published tables.
+
+    ``siterank.warehouse.dir`` when set.  Otherwise a folder beside the
+    checkpoints, one per input folder, so tables built from different
+    sources never mix.
+    """
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:
         return configured.rstrip("/")
     root = checkpoint_root(spark)
     parent = root.rsplit("/", 1)[0] if "/" in root else root
-    return f"{parent}/siterank-warehouse"
+    if data_dir is None:
+        return f"{parent}/siterank-warehouse/default"
+    clean = data_dir.rstrip("/")
+    label = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in clean.rsplit("/", 1)[-1])
+    digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:10]
+    return f"{parent}/siterank-warehouse/{label}-{digest}"
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
