@@ -33,7 +33,7 @@ def round_half_away(c: Column, digits: int) -> Column:
 
 def fixed_decimals(c: Column, digits: int) -> Column:
     """Text of ``c`` rounded half away from zero to exactly ``digits`` decimals."""
-    return F.format_string(f"%.{digits}f", F.round(c, digits).cast(f"decimal(38,{digits})"))
+    return F.round(c, digits).cast(f"decimal(38,{digits})").cast("string")
 
 
 def json_string_field(variant: Column, key: str) -> Column:
