@@ -79,11 +79,11 @@ def warehouse_root(spark: SparkSession, data_dir: str | None = None) -> str:
     root = checkpoint_root(spark)
     parent = root.rsplit("/", 1)[0] if "/" in root else root
     if data_dir is None:
-        return f"{parent}/siterank-warehouse/default"
+        return f"{parent}/siterank-tables/default"
     clean = data_dir.rstrip("/")
     label = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in clean.rsplit("/", 1)[-1])
     digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:10]
-    return f"{parent}/siterank-warehouse/{label}-{digest}"
+    return f"{parent}/siterank-tables/{label}-{digest}"
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
