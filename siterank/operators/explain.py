@@ -10,6 +10,7 @@ prediction.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
@@ -22,6 +23,13 @@ from pyspark.sql import functions as F
 
 from .models import KEY, model_inputs
 
+try:  # ship this module's code with the task, so executors need not have the package installed
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
+
 
 def tree_model(model: PipelineModel):
     """The ensemble stage of a pipeline, or None for models without trees."""
