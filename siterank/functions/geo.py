@@ -20,7 +20,7 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_m
     dphi = F.radians(lat2 - lat1)
     dlmb = F.radians(lon2 - lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
+    a = F.when(a > 1.0, F.lit(1.0)).when(a < 0.0, F.lit(0.0)).otherwise(a)  # null stays null
     return F.lit(2.0 * radius_m) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
 
 
