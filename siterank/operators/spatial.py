@@ -60,9 +60,11 @@ def radius_join(centres: DataFrame, points: DataFrame, radius_m: float | str, *,
     if broadcast_centres:
         c = F.broadcast(c)
     pairs = c.join(p, ["_cell", *extra_keys])
-    dist = haversine_m(F.col(centre_lat), F.col(centre_lon), F.col(point_lat), F.col(point_lon))
     limit = F.col(radius_m) if isinstance(radius_m, str) else F.lit(float(radius_m))
-    return pairs.withColumn("distance_m", dist).where(F.col("distance_m") <= limit).drop("_cell")
+    # Necessary condition, cheap: the great-circle distance is at least R * |dlat|.
+    near_lat = F.abs(F.col(centre_lat) - F.col(point_lat)) <= F.degrees(limit / F.lit(EARTH_RADIUS_M)) * F.lit(1 + 1e-9)
+    dist = haversine_m(F.col(centre_lat), F.col(centre_lon), F.col(point_lat), F.col(point_lon))
+    return pairs.where(near_lat).withColumn("distance_m", dist).where(F.col("distance_m") <= limit).drop("_cell")
 
 
 def radius_counts(places: DataFrame, pois: DataFrame, categories: Sequence[tuple[str, str]], radius_m: float = 500.0,

@@ -21,6 +21,17 @@ from ..sources.tables import read_table
 
 log = logging.getLogger("siterank")
 
+# Base tables materialized in this session, by (application, table, input folder, parameters).
+# Input folders are treated as immutable snapshots, so one build serves every later query.
+_BUILT: dict[tuple, DataFrame] = {}
+
+
+def built_once(spark: SparkSession, key: tuple, build) -> DataFrame:
+    k = (spark.sparkContext.applicationId, *key)
+    if k not in _BUILT:
+        _BUILT[k] = build()
+    return _BUILT[k]
+
 
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
@@ -36,22 +47,30 @@ def logical_date(run_date: dt.datetime | None = None) -> dt.datetime:
 
 def scored_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places table: deduplicated sightings, median-filled and scored."""
-    deduped = pl.dedup_places(pl.places_ingest(raw(spark, data_dir, "place_responses")))
-    deduped = materialize(deduped, "places-dedup")
-    return materialize(pl.score_places_table(deduped), "places")
+    def build():
+        deduped = pl.dedup_places(pl.places_ingest(raw(spark, data_dir, "place_responses")))
+        deduped = materialize(deduped, "places-dedup")
+        return materialize(pl.score_places_table(deduped), "places")
+    return built_once(spark, ("places", data_dir), build)
 
 
 def raw_pois(spark: SparkSession, data_dir: str, collected_at: dt.datetime | None = None) -> DataFrame:
     """The POI table from map nodes and ways."""
-    pois = po.collect_pois(raw(spark, data_dir, "map_nodes"), raw(spark, data_dir, "map_ways"),
-                           raw(spark, data_dir, "cities"), logical_date(collected_at))
-    return materialize(pois, "pois")
+    when = logical_date(collected_at)
+
+    def build():
+        pois = po.collect_pois(raw(spark, data_dir, "map_nodes"), raw(spark, data_dir, "map_ways"),
+                               raw(spark, data_dir, "cities"), when)
+        return materialize(pois, "pois")
+    return built_once(spark, ("pois", data_dir, when.isoformat()), build)
 
 
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily observations per city, latest fetch winning."""
-    days = we.weather_ingest(raw(spark, data_dir, "weather_responses"))
-    return materialize(we.latest_observations(days), "weather")
+    def build():
+        days = we.weather_ingest(raw(spark, data_dir, "weather_responses"))
+        return materialize(we.latest_observations(days), "weather")
+    return built_once(spark, ("weather", data_dir), build)
 
 
 def distinct_pois_with_categories(pois: DataFrame) -> DataFrame:

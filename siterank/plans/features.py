@@ -17,7 +17,7 @@ from ..sources import store
 from . import places as places_plan
 from . import pois as pois_plan
 from . import weather as weather_plan
-from .common import daily_weather, distinct_pois_with_categories, log, raw, raw_pois, scored_places
+from .common import built_once, daily_weather, distinct_pois_with_categories, log, raw, raw_pois, scored_places
 
 
 def nearest_poi_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +81,9 @@ def build_features(spark: SparkSession, data_dir: str, warehouse: str | None = N
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table, built and materialized but not published."""
-    return _features(spark, data_dir, scored_places(spark, data_dir), raw_pois(spark, data_dir),
-                     daily_weather(spark, data_dir))
+    """The feature table, built and materialized (once per session) but not published."""
+    return built_once(spark, ("features", data_dir), lambda: _features(
+        spark, data_dir, scored_places(spark, data_dir), raw_pois(spark, data_dir), daily_weather(spark, data_dir)))
 
 
 BASE_TABLES = ("raw_pois", "places_ratings", "weather_observations")
