@@ -33,54 +33,66 @@ def wkt_point(lon: Column, lat: Column) -> Column:
 class Grid:
     """Equal-angle grid whose cells are at least ``radius_m`` across.
 
-    Rows are latitude bands of ``degrees(r / R)``; columns are a whole number
-    of longitude slices at least ``degrees(asin(sin(r / R) / cos(phi_max)))``
-    wide, so two points within ``r`` of each other (both at |latitude| <=
-    ``phi_max``) always lie in the same or adjacent cells, the column index
-    wrapping at the antimeridian.  Near the poles, or for radii comparable to
-    the Earth, the grid degenerates to a single column or a single cell.
+    Rows are latitude bands at least ``degrees(r / R)`` high.  Each row has
+    its own whole number of longitude columns, each at least
+    ``degrees(asin(sin(r / R) / cos(phi)))`` wide, where phi is the largest
+    |latitude| of that row and its two neighbours.  Two points within ``r``
+    of each other therefore lie in adjacent rows, and in the point's row
+    the centre's longitude falls within one column of the point's (the
+    index wrapping at the antimeridian).  Rows whose band reaches a pole
+    (or radii comparable to the Earth) have a single column.  The grid
+    depends on the radius only, never on the data.
     """
 
-    def __init__(self, radius_m: float, max_abs_lat: float, radius_earth: float = EARTH_RADIUS_M):
-        delta = radius_m / radius_earth  # angular radius, radians
+    ROW_STRIDE = 1 << 32
+
+    def __init__(self, radius_m: float, radius_earth: float = EARTH_RADIUS_M):
         self.radius_m = radius_m
-        if delta >= math.pi / 2:
-            self.rows, self.cols, self.cell_lat = 1, 1, 180.0
-            return
-        # A small margin keeps floating-point boundaries on the safe side.
-        self.cell_lat = math.degrees(delta) * (1 + 1e-9) + 1e-12
-        self.rows = max(1, int(math.floor(180.0 / self.cell_lat)))
-        self.cell_lat = 180.0 / self.rows
-        phi_max = math.radians(min(abs(max_abs_lat), 90.0))
-        if phi_max + delta >= math.pi / 2:
-            self.cols = 1  # the circle around some point contains a pole
+        self.delta = radius_m / radius_earth  # angular radius, radians
+        if self.delta >= math.pi / 2:
+            self.rows, self.cell_lat = 1, 180.0
         else:
-            width = math.degrees(math.asin(min(1.0, math.sin(delta) / math.cos(phi_max))))
-            self.cols = max(1, int(math.floor(360.0 / (width * (1 + 1e-9) + 1e-12))))
-        if self.cols < 3:
-            self.cols = 1
+            self.rows = max(1, int(math.floor(180.0 / (math.degrees(self.delta) * (1 + 1e-9) + 1e-12))))
+            self.cell_lat = 180.0 / self.rows
 
     def row(self, lat: Column) -> Column:
         r = F.floor((lat + F.lit(90.0)) / F.lit(self.cell_lat)).cast("int")
         return F.least(F.greatest(r, F.lit(0)), F.lit(self.rows - 1))
 
-    def col(self, lon: Column) -> Column:
-        if self.cols == 1:
-            return F.lit(0)
-        c = F.floor((lon + F.lit(180.0)) / F.lit(360.0 / self.cols)).cast("int")
-        return F.pmod(c, F.lit(self.cols))
+    def cols(self, row: Column) -> Column:
+        """Number of longitude columns in a row."""
+        if self.rows == 1:
+            return F.lit(1)
+        h = self.cell_lat
+        band = F.least(F.greatest(F.abs((row - 1) * F.lit(h) - F.lit(90.0)), F.abs((row + 2) * F.lit(h) - F.lit(90.0))),
+                       F.lit(90.0))
+        reaches_pole = band + F.lit(math.degrees(self.delta)) >= F.lit(90.0)
+        ratio = F.least(F.lit(1.0), F.lit(math.sin(self.delta)) / F.cos(F.radians(band)))
+        width = F.degrees(F.asin(ratio)) * F.lit(1 + 1e-9) + F.lit(1e-12)
+        n = F.floor(F.lit(360.0) / width).cast("int")
+        return F.when(reaches_pole | (n < 3), F.lit(1)).otherwise(n)
+
+    def col(self, lon: Column, row: Column) -> Column:
+        n = self.cols(row)
+        c = F.floor((lon + F.lit(180.0)) / F.lit(360.0) * n).cast("int")
+        return F.pmod(c, n)
+
+    def _key(self, row: Column, col: Column) -> Column:
+        return row.cast("long") * F.lit(self.ROW_STRIDE) + col.cast("long")
 
     def cell(self, lat: Column, lon: Column) -> Column:
-        """One cell key (row * cols + col) for a point."""
-        return (self.row(lat).cast("long") * F.lit(self.cols) + self.col(lon)).cast("long")
+        """One cell key for a point."""
+        r = self.row(lat)
+        return self._key(r, self.col(lon, r))
 
     def neighbourhood(self, lat: Column, lon: Column) -> Column:
-        """Array of the distinct cell keys of the 3 x 3 block around a point."""
-        r, c = self.row(lat), self.col(lon)
+        """Array of the distinct cell keys around a point: three columns in each of three rows."""
+        r = self.row(lat)
         keys = []
         for dr in (-1, 0, 1):
             rr = r + F.lit(dr)
-            for dc in ((-1, 0, 1) if self.cols > 1 else (0,)):
-                cc = F.pmod(c + F.lit(dc), F.lit(self.cols)) if self.cols > 1 else F.lit(0)
-                keys.append(F.when((rr >= 0) & (rr < self.rows), rr.cast("long") * F.lit(self.cols) + cc))
+            n = self.cols(rr)
+            c = self.col(lon, rr)
+            for dc in (-1, 0, 1):
+                keys.append(F.when((rr >= 0) & (rr < self.rows), self._key(rr, F.pmod(c + F.lit(dc), n))))
         return F.array_distinct(F.array_compact(F.array(*keys)))

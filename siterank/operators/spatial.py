@@ -22,16 +22,6 @@ HALF_CIRCUMFERENCE_M = 3.141592653589793 * EARTH_RADIUS_M
 BROADCAST_ROWS = 200_000
 
 
-def max_abs_latitude(*frames: DataFrame, lat: str = "latitude") -> float:
-    """Largest |latitude| over the frames (0 when all are empty)."""
-    best = 0.0
-    for df in frames:
-        v = df.agg(F.max(F.abs(F.col(lat)))).first()[0]
-        if v is not None:
-            best = max(best, float(v))
-    return best
-
-
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only when its row count is proven small."""
     return F.broadcast(df) if df.count() <= max_rows else df
@@ -39,7 +29,7 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
 
 def radius_join(centres: DataFrame, points: DataFrame, radius_m: float | str, *, max_radius_m: float | None = None,
                 centre_lat: str = "c_lat", centre_lon: str = "c_lon", point_lat: str = "p_lat",
-                point_lon: str = "p_lon", extra_keys: Sequence[str] = (), max_abs_lat: float | None = None,
+                point_lon: str = "p_lon", extra_keys: Sequence[str] = (),
                 broadcast_centres: bool = False) -> DataFrame:
     """All (centre, point) pairs within the radius, with ``distance_m``.
 
@@ -49,10 +39,7 @@ def radius_join(centres: DataFrame, points: DataFrame, radius_m: float | str, *,
     match.  Column names of the two sides must not overlap except for
     ``extra_keys``.
     """
-    grid_r = float(max_radius_m if max_radius_m is not None else radius_m)
-    if max_abs_lat is None:
-        max_abs_lat = max(max_abs_latitude(centres, lat=centre_lat), max_abs_latitude(points, lat=point_lat))
-    grid = Grid(grid_r, max_abs_lat)
+    grid = Grid(float(max_radius_m if max_radius_m is not None else radius_m))
     c = (centres.where(F.col(centre_lat).isNotNull() & F.col(centre_lon).isNotNull())
          .withColumn("_cell", F.explode(grid.neighbourhood(F.col(centre_lat), F.col(centre_lon)))))
     p = (points.where(F.col(point_lat).isNotNull() & F.col(point_lon).isNotNull())
@@ -110,13 +97,12 @@ def nearest_distances(places: DataFrame, pois: DataFrame, categories: Sequence[s
     cat_pois = materialize(cat_pois, "nearest-pois")
     present = [r[0] for r in cat_pois.select("category").distinct().collect()]
     wanted = [c for c in cats if c in present]
-    max_lat = max(max_abs_latitude(located, lat="c_lat"), max_abs_latitude(cat_pois, lat="p_lat"))
     open_set = located.withColumn("open", F.array(*[F.lit(c) for c in wanted]))
     open_set = materialize(open_set.where(F.size("open") > 0), "nearest-open")
     found: list[DataFrame] = []
     radius = first_radius_m
     while wanted:
-        pairs = radius_join(open_set, cat_pois, radius, max_abs_lat=max_lat)
+        pairs = radius_join(open_set, cat_pois, radius)
         pairs = pairs.where(F.array_contains(F.col("open"), F.col("category")))
         best = pairs.groupBy("place_id", "category").agg(F.min("distance_m").alias("distance_m"))
         best = materialize(best, "nearest-found")

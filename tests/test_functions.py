@@ -58,7 +58,10 @@ def test_grid_join_equals_brute_force(spark, lat0, lon0):
     assert got == brute_pairs(centres, points, 1500.0)
 
 
-def test_grid_neighbourhood_is_small():
-    g = Grid(500.0, 64.2)
-    assert g.rows > 1000 and g.cols > 1000
-    assert Grid(3.0e7, 0.0).cols == 1
+def test_grid_columns_follow_latitude(spark):
+    g = Grid(500.0)
+    rows = spark.range(1).select(g.cols(g.row(F.lit(0.0))).alias("eq"), g.cols(g.row(F.lit(64.0))).alias("north"),
+                                 g.cols(g.row(F.lit(89.999))).alias("pole")).first()
+    assert rows.eq > 2 * rows.north > 1000 and rows.pole == 1
+    big = Grid(3.0e7)
+    assert spark.range(1).select(big.cols(big.row(F.lit(10.0)))).first()[0] == 1
