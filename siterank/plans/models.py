@@ -1,7 +1,7 @@
 """Model jobs: training matrix, fits, tuning, stacking, explanations and the champion.
 
 Training sizes come from ``siterank.training.budget``: ``full`` uses the
-reference sizes (200-tree models, 30 search trials of 100-500 trees);
+full sizes (200-tree models, 30 search trials of 100-500 trees);
 ``compact`` (the default) keeps every model shape and fold count but uses a
 tenth of the trees and four search trials, since each boosting tree costs
 several Spark jobs.

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from siterank.plans import models, pois
-from siterank.plans.reference_sql import sql_text
+from siterank.plans.result_sql import sql_text
 from siterank.sources.tables import RAW_TABLES
 
 QUERIES = {"bbox_filter": pois.bbox_filter, "poi_tag_filter": pois.poi_tag_filter, "way_centroid": pois.way_centroid,
