@@ -17,6 +17,7 @@ QUERY_SQL = {
     "way_centroid": "way_vertex_means.sql",
     "model_leaderboard": "runs_ranked_per_experiment.sql",
     "register_champion": "best_logged_model.sql",
+    "weather_summary": "climate_per_city.sql",
 }
 
 

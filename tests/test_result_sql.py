@@ -3,12 +3,12 @@ import math
 import duckdb
 import pytest
 
-from siterank.plans import models, pois
+from siterank.plans import models, pois, weather
 from siterank.plans.result_sql import sql_text
 from siterank.sources.tables import RAW_TABLES
 
 QUERIES = {"bbox_filter": pois.bbox_filter, "poi_tag_filter": pois.poi_tag_filter, "way_centroid": pois.way_centroid,
-           "model_leaderboard": models.model_leaderboard}
+           "model_leaderboard": models.model_leaderboard, "weather_summary": weather.weather_summary}
 
 
 def key(row):
