@@ -21,12 +21,12 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
 from .hashing import mix, text_bytes
-from .rows import BROADCAST_BYTES, row_key, small_side, whole_text
+from .rows import row_key, small_side, whole_text
 from .tokens import text_blocks
 
 CHUNK = 1 << 20  # bytes of a text that are hashed at once
@@ -157,8 +157,10 @@ def _counted_stretches(contexts: DataFrame, length: int) -> DataFrame:
     rows = contexts.select("hash", "whole", "ahead", "context").mapInArrow(
         windows, "hash long, whole long, from long, window long")
     twice = rows.groupBy("hash", "from", "window").count().where("count > 1").drop("count")
-    return rows.join(twice, ["hash", "from", "window"], "left_semi").select(
-        "hash", "whole", "from", (F.col("from") + length).alias("to"))
+    # Successive windows of a context, a few hundred at most, become one stretch.
+    order = Window.partitionBy("hash", "whole").orderBy("from")
+    found = rows.join(twice, ["hash", "from", "window"], "left_semi").withColumn("run", F.col("from") - F.row_number().over(order))
+    return found.groupBy("hash", "whole", "run").agg(F.min("from").alias("from"), (F.max("from") + length).alias("to")).drop("run")
 
 
 def repeated_spans(texts: DataFrame, length: int, gram: int, max_contexts: int) -> DataFrame:
@@ -184,7 +186,7 @@ def repeated_spans(texts: DataFrame, length: int, gram: int, max_contexts: int)
     wanted = materialize(open_.select(F.col("sample.key").alias("key"), "hash", "whole", "sample", "contexts"))
     context = F.substring(F.col("text").cast("binary"), (F.col("sample.low") + 1).cast("int"),
                           (F.col("sample.high") - F.col("sample.low") + length).cast("int"))
-    read = materialize(texts.join(small_side(wanted, 80), "key").select(
+    read = materialize(texts.join(wanted, "key").select(
         "hash", "whole", (F.col("sample.at") - F.col("sample.low")).alias("ahead"), "contexts", context.alias("context"))
         .dropDuplicates(["hash", "whole"]))
     few = F.col("contexts") <= max_contexts
@@ -210,8 +212,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, gram: int = 100, max_cont
     texts = docs.select(row_key(text, key).alias("key"),
                         whole_text(text).alias("text"))
     spans = repeated_spans(texts, length, gram, max_contexts).distinct()
-    found = materialize(spans.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("found")))
-    size = found.agg(F.sum(F.size("found"))).first()[0] or 0
+    found = spans.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("found"))
 
     def cut(batches):
         for batch in batches:
@@ -231,7 +232,6 @@ def remove_repeats(docs: DataFrame, length: int = 400, gram: int = 100, max_cont
                  pa.array(merged, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
                 names=["id", "n_bytes", "spans", "kept"])
 
-    side = F.broadcast(found) if size * 32 <= BROADCAST_BYTES else found
     kind = docs.schema[key].dataType.simpleString()
-    return texts.join(side, "key", "left").select(F.col("key.id"), F.col("text").cast("binary"), "found").mapInArrow(
+    return texts.join(found, "key", "left").select(F.col("key.id"), F.col("text").cast("binary"), "found").mapInArrow(
         cut, f"id {kind}, n_bytes long, spans array<struct<start:bigint,end:bigint>>, kept binary").withColumnRenamed("id", key)
