@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from .rows import whole_text
 
 ID_TYPE = np.dtype("<u4")
+# Words of Latin letters with closing signs: their ids come from the BPE model alone.
+SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 MARK = "\x01"  # stands between pieces sent together; pieces that hold it are sent alone
 
 
@@ -28,6 +31,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def byte_symbols() -> list[str]:
+    """The character that stands for each byte in byte-level vocabularies: printable ones stand for themselves."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    rest = iter(range(0x100, 0x200))
+    return [chr(b) if b in plain else chr(next(rest)) for b in range(256)]
+
+
 class WordEncoder:
     """Ids of texts by a tokenizer that never joins characters across white space.
 
@@ -36,7 +46,7 @@ class WordEncoder:
     changes no result.
     """
 
-    def __init__(self, path: str, max_known: int = 500_000):
+    def __init__(self, path: str, max_known: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -49,15 +59,32 @@ class WordEncoder:
         if len(mark) != 3 or mark[0] != mark[2]:
             raise ValueError(f"{path}: the tokenizer does not treat white space as a mere separator")
         self.mark = mark[1]
+        self.model = self.tokenizer.model
+        self.symbols = dict(enumerate(byte_symbols()))
+        # Simple words may skip the normalizer and splitter only if these lower-case letters and map bytes.
+        self.direct = all(self._word(w) == self._ids(w).tobytes() for w in ("Apple", "ÉTÉ", "naïveté", "straße", "Ñandú"))
+
+    def _word(self, word: str) -> bytes:
+        symbols = word.lower().encode().decode("latin-1").translate(self.symbols)
+        return np.array([t.id for t in self.model.tokenize(symbols)], dtype=ID_TYPE).tobytes()
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=ID_TYPE)
 
     def _learn(self, pieces: list[str]) -> None:
-        plain = [p for p in pieces if MARK not in p]
+        plain, signs, words = [], {"": b""}, {}
         for p in pieces:
             if MARK in p:
                 self.known[p] = self._ids(p).tobytes()
+            elif self.direct and (simple := SIMPLE.fullmatch(p)):
+                word, end = simple.groups()
+                if end not in signs:
+                    signs[end] = self._ids(end).tobytes()
+                if word not in words:
+                    words[word] = self._word(word)
+                self.known[p] = words[word] + signs[end]
+            else:
+                plain.append(p)
         for k in range(0, len(plain), 2000):
             group = plain[k:k + 2000]
             ids = self._ids(f" {MARK} ".join(group) + f" {MARK}")
@@ -81,7 +108,7 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def text_blocks(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with about ``max_bytes`` of text each (one row at least)."""
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(text))

@@ -19,20 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .rows import whole_text
-from .tokens import ID_TYPE, text_blocks
+from .tokens import ID_TYPE, byte_symbols, text_blocks
 
 # The byte-level split: contractions, words, numbers and signs with a leading space, white space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 IRREGULAR = regex.compile(r"\s\s|\x00")
 
 
-def byte_symbols() -> list[str]:
-    """The character that stands for each byte in byte-level vocabularies: printable ones stand for themselves."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = iter(range(0x100, 0x200))
-    return [chr(b) if b in plain else chr(next(rest)) for b in range(256)]
-
-
 class TrieEncoder:
     """Ids of texts by a byte-level BPE vocabulary in a tokenizers JSON file.
 
@@ -40,7 +33,7 @@ class TrieEncoder:
     ``max_known`` pieces, which changes no result.
     """
 
-    def __init__(self, path: str, max_known: int = 400_000):
+    def __init__(self, path: str, max_known: int = 250_000):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         value = {c: b for b, c in enumerate(byte_symbols())}
