@@ -42,5 +42,15 @@ def json_string_field(variant: Column, key: str) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(variant, f"$.{key}", "string"))
 
 
+def is_single_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object.
+
+    The parser stops at the end of the first value.  Inside an array and
+    inside an object, anything after that value makes the whole invalid.
+    """
+    inner = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant")
+    return is_json_object(inner) & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+
+
 def is_json_object(variant: Column) -> Column:
     return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))

@@ -176,7 +176,7 @@ class Candidate:
 def forest(n_trees: int = 200, max_depth: int = 8, min_split: int = 5, seed: int = 42, prediction_col="prediction",
            features_col="features") -> RandomForestRegressor:
     """Regression forest; a node needs at least ``min_split`` rows to split."""
-    return RandomForestRegressor(numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=max(1, min_split // 2),
+    return RandomForestRegressor(numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=max(1, -(-min_split // 2)),
                                  seed=seed, featureSubsetStrategy="all", predictionCol=prediction_col,
                                  featuresCol=features_col)
 
@@ -219,7 +219,8 @@ def ridge_coefficients(model: PipelineModel, train: DataFrame, inputs: Sequence[
     for col, w in zip(used, lr.coefficients.toArray()):
         name = inputs[int(col[len("__in_"):])]
         coef[name] = float(w) * float(sd[name] or 0.0)
-    return [(c, coef[c]) for c in inputs] + [("intercept", float(lr.intercept))]
+    # Standardized inputs have mean 0, so the intercept on that scale is the mean label.
+    return [(c, coef[c]) for c in inputs] + [("intercept", float(train.agg(F.avg("label")).first()[0]))]
 
 
 # ---------------------------------------------------------------- evaluation

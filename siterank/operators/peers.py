@@ -30,9 +30,12 @@ def district_stats(places: DataFrame) -> DataFrame:
 def competition_stats(places: DataFrame) -> DataFrame:
     """Peer count and mean score per (city, district, type), and the above-peers flag."""
     agg = places.groupBy(*PEER_KEY).agg(F.count(F.lit(1)).alias("type_count_in_district"),
-                                        F.avg("success_score").alias("type_avg_score"))
+                                        F.avg("success_score").alias("type_avg_score"),
+                                        F.min("success_score").alias("_least"), F.max("success_score").alias("_most"))
     j = places.select("place_id", *PEER_KEY, "success_score").join(agg, PEER_KEY, "left")
-    flag = F.when(F.col("success_score") > F.col("type_avg_score"), 1).otherwise(0).cast("int")
+    # The mean of equal scores may differ from them by rounding.
+    above = (F.col("_least") < F.col("_most")) & (F.col("success_score") > F.col("type_avg_score") * (1 + 1e-12))
+    flag = F.when(above, 1).otherwise(0).cast("int")
     return j.select("place_id", "type_count_in_district", "type_avg_score", flag.alias("above_type_avg"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.encode import lenient_double
-from ..functions.text import strip_ws
+from ..functions.text import is_single_json_object, strip_ws
 from ..sources.payloads import CORRUPT, PLACE_ELEMENTS, PLACE_ENVELOPE
 from .stats import global_median
 
@@ -23,7 +23,7 @@ def parse_place_responses(responses: DataFrame) -> DataFrame:
 
     outcome: 'failed' for a non-200 status; 'malformed' for a null body, a
     body that is not a JSON object, or ``places`` that is not an array of
-    objects; 'empty' when ``places`` is absent, null or []; else 'ok'.
+    objects; 'empty' when ``places`` is absent or []; else 'ok'.
     """
     env = F.from_json(F.col("body"), PLACE_ENVELOPE, CORRUPT)
     raw = responses.withColumn("_env", env)
@@ -31,9 +31,11 @@ def parse_place_responses(responses: DataFrame) -> DataFrame:
     is_array_text = strip_ws(places_txt).startswith("[")
     parsed = F.when(is_array_text, F.from_json(places_txt, PLACE_ELEMENTS))
     raw = raw.withColumn("places", parsed)
+    null_places = F.schema_of_variant(F.try_variant_get(F.try_parse_json("body"), "$.places", "variant")) == "VOID"
     outcome = (
         F.when(F.col("http_status") != 200, F.lit(FAILED))
-        .when(F.col("body").isNull() | F.col("_env").isNull() | F.col("_env._corrupt").isNotNull(), F.lit(MALFORMED))
+        .when(~F.coalesce(is_single_json_object(F.col("body")), F.lit(False)) | F.col("_env").isNull() | F.col("_env._corrupt").isNotNull(), F.lit(MALFORMED))
+        .when(F.coalesce(null_places, F.lit(False)), F.lit(MALFORMED))
         .when(places_txt.isNull() | (strip_ws(places_txt) == "null"), F.lit(EMPTY))
         .when(~is_array_text | F.col("places").isNull(), F.lit(MALFORMED))
         .when(F.size("places") == 0, F.lit(EMPTY))

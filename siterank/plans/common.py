@@ -22,12 +22,16 @@ from ..sources.tables import read_table
 log = logging.getLogger("siterank")
 
 # Base tables materialized in this session, by (application, table, input folder, parameters).
-# Input folders are treated as immutable snapshots, so one build serves every later query.
+# One build serves every later query; jobs that collect or refresh a table build it anew.
 _BUILT: dict[tuple, DataFrame] = {}
 
 
-def built_once(spark: SparkSession, key: tuple, build) -> DataFrame:
+def built_once(spark: SparkSession, key: tuple, build, fresh: bool = False) -> DataFrame:
+    """The table of ``key``, built on first use; ``fresh`` builds it anew from the current input."""
     k = (spark.sparkContext.applicationId, *key)
+    if fresh:
+        _BUILT.pop(k, None)
+        _BUILT.pop((k[0], "features", key[1]), None)
     if k not in _BUILT:
         _BUILT[k] = build()
     return _BUILT[k]
@@ -45,16 +49,17 @@ def logical_date(run_date: dt.datetime | None = None) -> dt.datetime:
     return dt.datetime(now.year, now.month, now.day, tzinfo=dt.timezone.utc)
 
 
-def scored_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_places(spark: SparkSession, data_dir: str, fresh: bool = False) -> DataFrame:
     """The places table: deduplicated sightings, median-filled and scored."""
     def build():
         deduped = pl.dedup_places(pl.places_ingest(raw(spark, data_dir, "place_responses")))
         deduped = materialize(deduped, "places-dedup")
         return materialize(pl.score_places_table(deduped), "places")
-    return built_once(spark, ("places", data_dir), build)
+    return built_once(spark, ("places", data_dir), build, fresh)
 
 
-def raw_pois(spark: SparkSession, data_dir: str, collected_at: dt.datetime | None = None) -> DataFrame:
+def raw_pois(spark: SparkSession, data_dir: str, collected_at: dt.datetime | None = None,
+             fresh: bool = False) -> DataFrame:
     """The POI table from map nodes and ways."""
     when = logical_date(collected_at)
 
@@ -62,15 +67,15 @@ def raw_pois(spark: SparkSession, data_dir: str, collected_at: dt.datetime | Non
         pois = po.collect_pois(raw(spark, data_dir, "map_nodes"), raw(spark, data_dir, "map_ways"),
                                raw(spark, data_dir, "cities"), when)
         return materialize(pois, "pois")
-    return built_once(spark, ("pois", data_dir, when.isoformat()), build)
+    return built_once(spark, ("pois", data_dir, when.isoformat()), build, fresh)
 
 
-def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_weather(spark: SparkSession, data_dir: str, fresh: bool = False) -> DataFrame:
     """Daily observations per city, latest fetch winning."""
     def build():
         days = we.weather_ingest(raw(spark, data_dir, "weather_responses"))
         return materialize(we.latest_observations(days), "weather")
-    return built_once(spark, ("weather", data_dir), build)
+    return built_once(spark, ("weather", data_dir), build, fresh)
 
 
 def distinct_pois_with_categories(pois: DataFrame) -> DataFrame:

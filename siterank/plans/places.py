@@ -48,7 +48,7 @@ def success_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_places(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build and publish ``places_ratings``; logs the ten best scores."""
     root = warehouse or warehouse_root(spark, data_dir)
-    path = store.publish_table(scored_places(spark, data_dir), root, "places_ratings")
+    path = store.publish_table(scored_places(spark, data_dir, fresh=True), root, "places_ratings")
     table = spark.read.parquet(path)
     best = pl.top_places(table)
     store.write_csv_report(best, f"{path}-reports/top_places")

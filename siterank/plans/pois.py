@@ -30,7 +30,7 @@ def way_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_pois(spark: SparkSession, data_dir: str, warehouse: str | None = None,
                  collected_at: dt.datetime | None = None) -> DataFrame:
     """Build and publish ``raw_pois``."""
-    path = store.publish_table(raw_pois(spark, data_dir, collected_at), warehouse or warehouse_root(spark, data_dir), "raw_pois")
+    path = store.publish_table(raw_pois(spark, data_dir, collected_at, fresh=True), warehouse or warehouse_root(spark, data_dir), "raw_pois")
     return spark.read.parquet(path)
 
 

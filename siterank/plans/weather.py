@@ -24,7 +24,7 @@ def collect_weather(spark: SparkSession, data_dir: str, warehouse: str | None =
     """Build and publish ``weather_observations``; rejected responses go to quarantine."""
     root = warehouse or warehouse_root(spark, data_dir)
     store.publish_table(weather_rejections(spark, data_dir), root, "weather_responses_quarantine")
-    path = store.publish_table(daily_weather(spark, data_dir), root, "weather_observations")
+    path = store.publish_table(daily_weather(spark, data_dir, fresh=True), root, "weather_observations")
     return spark.read.parquet(path)
 
 

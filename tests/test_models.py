@@ -30,6 +30,7 @@ def test_ridge_matches_closed_form(spark):
     w = np.linalg.solve(z.T @ z + np.eye(3), z.T @ (y - y.mean()))
     assert [coef["a"], coef["b"], coef["c"]] == pytest.approx(list(w), rel=1e-6)
     assert coef["k"] == 0.0
+    assert coef["intercept"] == pytest.approx(y.mean())
 
 
 def test_split_and_folds_are_fixed_functions(spark):
