@@ -42,11 +42,11 @@ class WordEncoder:
     """Ids of texts by a tokenizer that never joins characters across white space.
 
     ``known`` maps a piece to its ids as little-endian unsigned 32-bit integers.
-    It is emptied when it exceeds ``max_known`` pieces, which bounds memory and
-    changes no result.
+    Beyond ``max_known`` pieces only those of the current texts stay, which bounds
+    memory and changes no result.
     """
 
-    def __init__(self, path: str, max_known: int = 250_000):
+    def __init__(self, path: str, max_known: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -97,7 +97,7 @@ class WordEncoder:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         new = set().union(*split)
         if len(self.known) + len(new) > self.max_known:
-            self.known = {}
+            self.known = {p: self.known[p] for p in new if p in self.known}
         self._learn(list(new.difference(self.known)))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 

@@ -29,8 +29,8 @@ IRREGULAR = regex.compile(r"\s\s|\x00")
 class TrieEncoder:
     """Ids of texts by a byte-level BPE vocabulary in a tokenizers JSON file.
 
-    ``known`` maps pieces of text to their ids; it is emptied when it exceeds
-    ``max_known`` pieces, which changes no result.
+    ``known`` maps pieces of text to their ids; beyond ``max_known`` pieces only
+    those of the current texts stay, which changes no result.
     """
 
     def __init__(self, path: str, max_known: int = 250_000):
@@ -121,7 +121,7 @@ class TrieEncoder:
         parts = {p for run in special.values() for x in run if x not in self.specials for p in self._pieces(x)}
         new = parts.union(*plain)
         if len(self.known) + len(new) > self.max_known:
-            self.known = {}
+            self.known = {p: self.known[p] for p in new if p in self.known}
         self._learn(new.difference(self.known))
         known = self.known.__getitem__
         out = [b"".join(map(known, pieces)) for pieces in plain]
