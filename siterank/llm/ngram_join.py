@@ -10,7 +10,10 @@ stays below the bound that follows from the two sizes.
 Equal sets are one row of the matrix.  Within a block, rows are first compared
 with the block's smallest row only; pairs that are linked by then, directly or
 not, need no comparison, so a large group of near copies costs about one
-comparison per copy and block.
+comparison per copy and block.  For the rows that stay apart, the shingles
+that other such rows have too are counted per block of columns; these counts
+bound the overlap of every pair, and only pairs that can reach the limit are
+formed.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from .tokens import text_blocks
 # 40 bands of 4 min-hashes: a pair with similarity 0.8 shares no band with a probability of 7e-10.
 BANDS, BAND_ROWS = 40, 4
 COLUMN_BLOCKS = 8
+SUPPORT_BITS = 5  # overlaps are bounded over 32 blocks of columns
 SLOPES = np.random.default_rng(11).integers(0, 1 << 31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 BAND_FACTORS = np.random.default_rng(12).integers(0, 1 << 63, (BANDS, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -98,6 +102,38 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         compare, "u binary, v binary"))
 
 
+def _support(matrix: DataFrame, percent: int) -> DataFrame:
+    """Per row (node) the number of shingles in each block of columns that another row has too.
+
+    The overlap of two rows is at most the sum of the smaller counts.  Rows
+    with too few such shingles for any partner are left out.
+    """
+    def entries(batches):
+        for batch in batches:
+            for node, shingles in zip(batch.column("node"), batch.column("shingles").to_pylist(), strict=True):
+                columns = np.frombuffer(shingles, np.int64)
+                yield pa.RecordBatch.from_arrays([pa.repeat(node, len(columns)), pa.array(columns)], names=["node", "shingle"])
+
+    def count(batches):
+        for batch in batches:
+            nodes, found = [], []
+            for node, shingles, lone in zip(*(batch.column(c).to_pylist() for c in ("node", "shingles", "lone")), strict=True):
+                columns = np.frombuffer(shingles, np.uint64)
+                common = columns[~np.isin(columns, np.array(lone or [], np.int64).view(np.uint64))]
+                if len(common) * 100 >= len(columns) * percent:
+                    nodes.append(node)
+                    found.append(np.bincount((common >> np.uint64(64 - SUPPORT_BITS)).astype(np.int64), minlength=1 << SUPPORT_BITS))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.binary()), pa.array(found, pa.list_(pa.int32()))],
+                                             names=["node", "support"])
+
+    # A row has a shingle once, so a shingle that is counted once stands in one row only.
+    lone = matrix.mapInArrow(entries, "node binary, shingle long").groupBy("shingle").agg(
+        F.min("node").alias("node"), F.count(F.lit(1)).alias("rows")).where("rows = 1").groupBy("node").agg(
+        F.collect_list("shingle").alias("lone"))
+    return matrix.join(lone, "node", "left").select("node", "shingles", "lone").mapInArrow(
+        count, "node binary, support array<int>")
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``key``, n_shingles, and component_id.
 
@@ -133,11 +169,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     placed = materialize(shared.join(roots, "node", "left").select(
         "band", "node", "size", F.coalesce("root", "node").alias("root")))
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_rows = placed.join(mixed.select("band"), "band", "left_semi")
-    other = open_rows.select("band", F.col("node").alias("v"), F.col("size").alias("v_size"), F.col("root").alias("v_root"))
-    rest = open_rows.withColumnRenamed("node", "u").join(other, "band").where(
-        (F.col("u") < F.col("v")) & (F.col("root") != F.col("v_root")) & fits(F.col("size"), F.col("v_size"))).select(
-        "u", "v").distinct().join(pairs, ["u", "v"], "left_anti")
+    open_rows = materialize(placed.join(mixed.select("band"), "band", "left_semi"))
+    support = _support(matrix.join(open_rows.select("node").distinct(), "node", "left_semi"), percent)
+    open_rows = materialize(open_rows.join(support, "node"))
+    other = open_rows.select("band", *[F.col(c).alias(f"v_{c}") for c in ("node", "size", "root", "support")])
+    most = sum((F.least(F.get("support", F.lit(k)), F.get("v_support", F.lit(k))) for k in range(1 << SUPPORT_BITS)), F.lit(0))
+    rest = open_rows.join(other, "band").where(
+        (F.col("node") < F.col("v_node")) & (F.col("root") != F.col("v_root")) & fits(F.col("size"), F.col("v_size"))
+        & (most * (100 + percent) >= (F.col("size") + F.col("v_size")) * percent)).select(
+        F.col("node").alias("u"), F.col("v_node").alias("v")).distinct().join(pairs, ["u", "v"], "left_anti")
     roots = materialize(connected_components(links.unionByName(_linked(rest, matrix, percent))))
 
     named = roots.join(sets.select("node", "key"), "node")
