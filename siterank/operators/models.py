@@ -52,9 +52,6 @@ class Budget:
 
 
 FULL = Budget()
-# Same model shapes, one tenth of the trees and a handful of search trials:
-# sized for interactive runs, where each boosting tree costs a few Spark jobs.
-COMPACT = Budget(boost_trees=20, forest_trees=20, search_trials=4, search_trees=(10, 50))
 
 
 # ---------------------------------------------------------------- matrix

@@ -1,10 +1,9 @@
 """Model jobs: training matrix, fits, tuning, stacking, explanations and the champion.
 
-Training sizes come from ``siterank.training.budget``: ``full`` uses the
-full sizes (200-tree models, 30 search trials of 100-500 trees);
-``compact`` (the default) keeps every model shape and fold count but uses a
-tenth of the trees and four search trials, since each boosting tree costs
-several Spark jobs.
+Training runs at full size: 200 trees a model, five folds, and a search of 30
+trials with 100 to 500 trees each.  The search takes tens of minutes even on
+small tables, since each boosted tree costs several Spark jobs; callers may
+pass another ``budget``.
 """
 
 from __future__ import annotations
@@ -26,13 +25,6 @@ from .answers import asked_segments
 from .common import log, raw
 from .features import feature_rows
 
-BUDGET_CONF = "siterank.training.budget"
-
-
-def budget_for(spark: SparkSession) -> md.Budget:
-    return md.FULL if spark.conf.get(BUDGET_CONF, "compact") == "full" else md.COMPACT
-
-
 def _matrix(spark: SparkSession, data_dir: str, drop=(), seed: int = 42, features: DataFrame | None = None):
     features = features if features is not None else feature_rows(spark, data_dir)
     matrix, inputs, medians = md.training_matrix(features, drop=drop)
@@ -56,19 +48,17 @@ def train_test_split(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     return matrix.select("place_id", "is_test")
 
 
-def _fit_on_train(spark, data_dir, candidates):
+def _fit_on_train(spark, data_dir, candidates, budget: md.Budget):
     matrix, inputs, medians = _matrix(spark, data_dir)
     train, test = _train_test(matrix)
-    budget = budget_for(spark)
     fitted = md.run_parallel(lambda c: (c, c.fit(train, inputs, medians, budget)), candidates, budget.parallelism)
     return fitted, train, test, inputs
 
 
-def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_metrics(spark: SparkSession, data_dir: str, budget: md.Budget = md.FULL) -> DataFrame:
     """Holdout RMSE, MAE and R^2 of ridge, forest and boosting."""
-    budget = budget_for(spark)
     cands = md.default_candidates(budget)[:3]
-    fitted, _, test, _ = _fit_on_train(spark, data_dir, cands)
+    fitted, _, test, _ = _fit_on_train(spark, data_dir, cands, budget)
     parts = []
     for cand, model in fitted:
         scored = model.transform(test).select("label", "prediction")
@@ -79,9 +69,8 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate(spark: SparkSession, data_dir: str, budget: md.Budget = md.FULL) -> DataFrame:
     """Five-fold R^2 over all rows for ridge, forest and boosting."""
-    budget = budget_for(spark)
     matrix, inputs, medians = _matrix(spark, data_dir)
     rows = []
     for cand in md.default_candidates(budget)[:3]:
@@ -100,24 +89,23 @@ def ridge_regression(spark: SparkSession, data_dir: str, alpha: float = 1.0) ->
     return spark.createDataFrame([(f, c, n) for f, c in coef], "feature string, coefficient double, n_fit bigint")
 
 
-def _test_predictions(spark, data_dir, cand: md.Candidate) -> DataFrame:
-    fitted, _, test, _ = _fit_on_train(spark, data_dir, [cand])
+def _test_predictions(spark, data_dir, cand: md.Candidate, budget: md.Budget) -> DataFrame:
+    fitted, _, test, _ = _fit_on_train(spark, data_dir, [cand], budget)
     return md.predict(fitted[0][1], test)
 
 
-def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest(spark: SparkSession, data_dir: str, budget: md.Budget = md.FULL) -> DataFrame:
     """Forest predictions for the test rows."""
-    return _test_predictions(spark, data_dir, md.default_candidates(budget_for(spark))[1])
+    return _test_predictions(spark, data_dir, md.default_candidates(budget)[1], budget)
 
 
-def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+def gradient_boosting(spark: SparkSession, data_dir: str, budget: md.Budget = md.FULL) -> DataFrame:
     """Boosted-tree predictions for the test rows."""
-    return _test_predictions(spark, data_dir, md.default_candidates(budget_for(spark))[2])
+    return _test_predictions(spark, data_dir, md.default_candidates(budget)[2], budget)
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def hyperparameter_search(spark: SparkSession, data_dir: str, seed: int = 42, budget: md.Budget = md.FULL) -> DataFrame:
     """Seeded random search of boosting parameters by 3-fold R^2; the best is refitted."""
-    budget = budget_for(spark)
     matrix, inputs, medians = _matrix(spark, data_dir)
     train, _ = _train_test(matrix)
     trials = md.hyperparameter_search(train, inputs, medians, budget, seed)
@@ -131,17 +119,18 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, seed: int = 42) ->
         "cv_r2 double, is_best boolean")
 
 
-def stacking_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+def stacking_ensemble(spark: SparkSession, data_dir: str, budget: md.Budget = md.FULL) -> DataFrame:
     """Stacked-model predictions for the test rows; the model is saved."""
-    fitted, _, test, _ = _fit_on_train(spark, data_dir, [md.default_candidates(budget_for(spark))[3]])
+    fitted, _, test, _ = _fit_on_train(spark, data_dir, [md.default_candidates(budget)[3]], budget)
     model = fitted[0][1]
     model.save(f"{new_run_dir(spark, 'stack')}/model")
     return md.predict(model, test)
 
 
-def shap_importance(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+def shap_importance(spark: SparkSession, data_dir: str, report_dir: str | None = None,
+                    budget: md.Budget = md.FULL) -> DataFrame:
     """Mean |SHAP| per input of the boosted model over the test rows; CSV of the top ten."""
-    fitted, _, test, inputs = _fit_on_train(spark, data_dir, [md.default_candidates(budget_for(spark))[2]])
+    fitted, _, test, inputs = _fit_on_train(spark, data_dir, [md.default_candidates(budget)[2]], budget)
     contrib = ex.shap_values(fitted[0][1], test)
     ranked = materialize(ex.mean_abs_shap(contrib, inputs), "shap")
     store.write_csv_report(ranked.where(F.col("rank") <= 10).orderBy("rank"),
@@ -164,10 +153,7 @@ def _registry(spark, data_dir, warehouse=None):
 
 
 def _read_or_empty(spark, path, schema):
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if _path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 RUNS_SCHEMA = ("run_id string, run_seq bigint, experiment string, model string, params map<string,string>, "
@@ -200,10 +186,33 @@ def _register(spark, reg, scored) -> DataFrame:
     return spark.createDataFrame([row], "model_id string, name string, source_run_id string, score double, version bigint")
 
 
+def _log_runs(spark, reg, runs: list[tuple]) -> DataFrame:
+    """Append runs and their saved models to the registry."""
+    runs_df = spark.createDataFrame(runs, RUNS_SCHEMA)
+    runs_df.write.mode("append").parquet(f"{reg}/runs")
+    now = dt.datetime.now(dt.timezone.utc)
+    spark.createDataFrame([(f"m-{uuid.uuid4().hex[:24]}", r[3], r[0], r[7], now) for r in runs], MODELS_SCHEMA).write.mode(
+        "append").parquet(f"{reg}/logged_models")
+    return runs_df
+
+
+def _log_first_model(spark, data_dir, reg) -> None:
+    """Fit, save and log one forest at full size, for a registry without any stored model."""
+    cand = md.default_candidates(md.FULL)[1]
+    started = dt.datetime.now(dt.timezone.utc)
+    fitted, _, test, _ = _fit_on_train(spark, data_dir, [cand], md.FULL)
+    run_id = uuid.uuid4().hex
+    path = f"{reg}/models/{run_id}/model"
+    fitted[0][1].save(path)
+    met = md.metrics_row(fitted[0][1], test)
+    seq = _read_or_empty(spark, f"{reg}/runs", RUNS_SCHEMA).agg(F.max("run_seq")).first()[0] or 0
+    _log_runs(spark, reg, [(run_id, seq + 1, "first-model", cand.name, {k: str(v) for k, v in cand.params.items()},
+                            met["rmse"], met["mae"], met["r2"], None, None, path, started)])
+
+
 def train_and_log(spark: SparkSession, data_dir: str, warehouse: str | None = None,
-                  experiment: str = "site-score") -> DataFrame:
+                  experiment: str = "site-score", budget: md.Budget = md.FULL) -> DataFrame:
     """Train every candidate, log runs and models, save them, and write the reports."""
-    budget = budget_for(spark)
     reg = _registry(spark, data_dir, warehouse)
     matrix, inputs, medians = _matrix(spark, data_dir)
     train, test = _train_test(matrix)
@@ -227,11 +236,7 @@ def train_and_log(spark: SparkSession, data_dir: str, warehouse: str | None = No
                 path, started)
 
     runs = md.run_parallel(train_one, list(enumerate(cands)), len(cands))
-    runs_df = spark.createDataFrame(runs, RUNS_SCHEMA)
-    runs_df.write.mode("append").parquet(f"{reg}/runs")
-    now = dt.datetime.now(dt.timezone.utc)
-    models_df = spark.createDataFrame([(f"m-{uuid.uuid4().hex[:24]}", r[3], r[0], r[7], now) for r in runs], MODELS_SCHEMA)
-    models_df.write.mode("append").parquet(f"{reg}/logged_models")
+    runs_df = _log_runs(spark, reg, runs)
     reports = f"{reg}/reports/{runs[0][0]}"
     store.write_csv_report(rg.leaderboard(runs_df).orderBy("experiment", "rank"), f"{reports}/leaderboard")
     tree_runs = [r for r in runs if r[3] in ("gradient_boosting", "random_forest") and r[7] is not None]
@@ -252,12 +257,18 @@ def _path_exists(spark, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _alias_id(spark: SparkSession, reg: str) -> str | None:
+    """The model_id under the champion alias; None before the first registration."""
+    path = store.current_snapshot(spark, reg, "aliases")
+    row = spark.read.parquet(path).where("alias = 'champion'").first() if path else None
+    return row["model_id"] if row else None
+
+
 def champion(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> tuple[dict, PipelineModel]:
-    """The best logged model that has a saved artifact, training candidates if none has.
+    """The model under the champion alias if its files are stored, else the best logged model whose files are.
 
-    Candidates are the given registry tables plus the runs logged here; a
-    logged model whose artifact is not reachable cannot be scored and is
-    passed over.
+    Logged models are those of the given registry tables and those logged
+    here.  If none is stored, one forest is fitted and logged first.
     """
     reg = _registry(spark, data_dir, warehouse)
     for attempt in range(2):
@@ -267,14 +278,16 @@ def champion(spark: SparkSession, data_dir: str, warehouse: str | None = None) -
             _read_or_empty(spark, f"{reg}/logged_models", MODELS_SCHEMA))
         ranked = rg.model_scores(runs, models).orderBy(F.col("score").desc(), F.col("created_at").asc(),
                                                        F.col("model_id").asc()).collect()
+        named = _alias_id(spark, reg)
+        ranked.sort(key=lambda r: r["model_id"] != named)
         for r in ranked:
             path = r["model_path"]
-            if path and path.startswith(reg) and _path_exists(spark, path):
+            if path and _path_exists(spark, path):
                 if path not in _LOADED:
                     _LOADED[path] = PipelineModel.load(path)
                 return r.asDict(), _LOADED[path]
         if attempt == 0:
-            train_and_log(spark, data_dir, warehouse)
+            _log_first_model(spark, data_dir, reg)
     raise RuntimeError("no loadable model after training")
 
 
@@ -321,9 +334,8 @@ def segment_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_predictions(spark, data_dir, feats, asked_segments(spark, data_dir, feats))
 
 
-def leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def leakage_comparison(spark: SparkSession, data_dir: str, budget: md.Budget = md.FULL) -> DataFrame:
     """Holdout accuracy of each candidate with all inputs and without the label-derived ones."""
-    budget = budget_for(spark)
     feats = feature_rows(spark, data_dir)
     rows = []
     for variant, drop in (("all_inputs", ()), ("no_label_derived", md.LABEL_DERIVED)):
