@@ -13,14 +13,17 @@ not, need no comparison, so a large group of near copies costs about one
 comparison per copy and block.  For the rows that stay apart, the shingles
 that other such rows have too are counted per block of columns; these counts
 bound the overlap of every pair, and only pairs that can reach the limit are
-formed.
+formed.  Of those, the pairs with the row that shares most of its shingles come
+first: it is the most central copy, and connects most of what its block holds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -134,6 +137,13 @@ def _support(matrix: DataFrame, percent: int) -> DataFrame:
         count, "node binary, support array<int>")
 
 
+def _unconnected(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` (band, node) with their ``root`` by ``links``, for the blocks whose rows are not all connected."""
+    placed = materialize(rows.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node")))
+    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return materialize(placed.join(mixed.select("band"), "band", "left_semi"))
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``key``, n_shingles, and component_id.
 
@@ -165,19 +175,30 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     links = _linked(pairs, matrix, percent)
 
     # What is left to compare: rows that share a block but are not connected yet.
-    roots = connected_components(links)
-    placed = materialize(shared.join(roots, "node", "left").select(
-        "band", "node", "size", F.coalesce("root", "node").alias("root")))
-    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_rows = materialize(placed.join(mixed.select("band"), "band", "left_semi"))
+    open_rows = _unconnected(shared.select("band", "node", "size"), links)
     support = _support(matrix.join(open_rows.select("node").distinct(), "node", "left_semi"), percent)
     open_rows = materialize(open_rows.join(support, "node"))
-    other = open_rows.select("band", *[F.col(c).alias(f"v_{c}") for c in ("node", "size", "root", "support")])
-    most = sum((F.least(F.get("support", F.lit(k)), F.get("v_support", F.lit(k))) for k in range(1 << SUPPORT_BITS)), F.lit(0))
+    columns = ("node", "size", "root", "support")
+
+    def can_link(v: Callable[[str], Column]) -> Column:
+        most = sum((F.least(F.get("support", F.lit(k)), F.get(v("support"), F.lit(k))) for k in range(1 << SUPPORT_BITS)), F.lit(0))
+        return ((F.col("root") != v("root")) & fits(F.col("size"), v("size"))
+                & (most * (100 + percent) >= (F.col("size") + v("size")) * percent))
+
+    share = F.aggregate("support", F.lit(0), lambda total, x: total + x) / F.col("size")
+    hubs = open_rows.groupBy("band").agg(F.max(F.struct(share.alias("share"), *columns)).alias("hub"))
+    hub = lambda name: F.col("hub")[name]
+    central = materialize(open_rows.join(hubs, "band").where(can_link(hub)).select(
+        F.least("node", hub("node")).alias("u"), F.greatest("node", hub("node")).alias("v")).distinct().join(
+        pairs, ["u", "v"], "left_anti"))
+    links = links.unionByName(_linked(central, matrix, percent))
+
+    open_rows = _unconnected(open_rows.drop("root"), links)
+    other = open_rows.select("band", *[F.col(c).alias(f"v_{c}") for c in columns])
     rest = open_rows.join(other, "band").where(
-        (F.col("node") < F.col("v_node")) & (F.col("root") != F.col("v_root")) & fits(F.col("size"), F.col("v_size"))
-        & (most * (100 + percent) >= (F.col("size") + F.col("v_size")) * percent)).select(
-        F.col("node").alias("u"), F.col("v_node").alias("v")).distinct().join(pairs, ["u", "v"], "left_anti")
+        (F.col("node") < F.col("v_node")) & can_link(lambda name: F.col(f"v_{name}"))).select(
+        F.col("node").alias("u"), F.col("v_node").alias("v")).distinct().join(
+        pairs.unionByName(central), ["u", "v"], "left_anti")
     roots = materialize(connected_components(links.unionByName(_linked(rest, matrix, percent))))
 
     named = roots.join(sets.select("node", "key"), "node")
