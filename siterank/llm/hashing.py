@@ -28,8 +28,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, A-Z folded, and for each row the number of words before it."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, A-Z folded by default, and for each row the number of words before it."""
     solid = ~SPACE[data]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
@@ -40,7 +40,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     within = np.arange(len(places)) - np.repeat(starts, np.diff(starts, append=len(places)))
-    values = WORD_TABLE[within & 63, FOLDED[data[places]]]
+    letters = data[places]
+    values = WORD_TABLE[within & 63, FOLDED[letters] if fold else letters]
     if within.max() >= 64:
         values *= (within >> 6).astype(np.uint64) * np.uint64(2) + np.uint64(1)
     return mix(np.add.reduceat(values, starts)), np.searchsorted(places[starts], offsets)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from ..sources.tables import read_table
-from . import (bitpack, exact_dedup, ngram_join, packing, repeats, secrets, tokens, toxicity, trie_bpe, vector_search,
-               warc)
+from . import (bitpack, exact_dedup, ngram_join, packing, passages, phrases, repeats, secrets, tokens, toxicity, trie_bpe,
+               variants, vector_search, warc)
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -16,6 +16,7 @@ WORD_VOCABULARY = 49_408
 END_ID = 2
 SHARD_BYTES = 64 << 20
 TOXIC_FROM = 0.7
+SLIP = 97  # a word is misspelt on purpose in one of so many documents
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +98,20 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def spelling_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every word of the corpus, the far more frequent word that it may be a misspelling of."""
+    return variants.spelling_variants(variants.word_counts(read_table(spark, data_dir, "documents"), SLIP))
+
+
+def fixed_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without runs of 50 words that an earlier document contains."""
+    cut = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"), "longest")
