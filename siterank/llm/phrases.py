@@ -151,24 +151,29 @@ def prefix_groups(suffixes: DataFrame, budget: int, longest: int) -> DataFrame:
     return dealt.withColumn("group", F.pmod(F.xxhash64("lang", beginning), F.lit(groups)))
 
 
-def subtree(leaves: pa.Table) -> pa.Table:
+def subtree(leaves: pa.Table, least: int) -> pa.Table:
     """Phrases of three words and more below a group's beginnings, with the totals of their leaves.
 
-    A phrase shorter than the beginning that dealt it out has more leaves in other groups.
+    A phrase shorter than the beginning that dealt it out has more leaves in
+    other groups; all others must occur ``least`` times.
     """
     leaves = leaves.sort_by([("lang", "ascending"), ("phrase", "ascending")])
     langs = leaves["lang"].to_pylist()
     paths = [(lang, *p.split(" ")) for lang, p in zip(langs, leaves["phrase"].to_pylist(), strict=True)]
     total = np.concatenate([[0], np.cumsum(leaves["f"].to_numpy())])
+    cut = leaves["cut"].to_pylist()
     found: tuple[list, list, list] = ([], [], [])
     for size in range(3, max(map(len, paths), default=0)):
         # Sorted leaves that share their first words stand together; shorter leaves end elsewhere.
         nodes = [p[:size + 1] if len(p) > size else None for p in paths]
         first = [i for i, node in enumerate(nodes) if node and (i == 0 or nodes[i - 1] != node)]
         last = [i for i, node in enumerate(nodes) if node and (i + 1 == len(nodes) or nodes[i + 1] != node)]
-        found[0].extend(nodes[i][0] for i in first)
-        found[1].extend(" ".join(nodes[i][1:]) for i in first)
-        found[2].extend((total[np.array(last, int) + 1] - total[np.array(first, int)]).tolist())
+        for i, j in zip(first, last, strict=True):
+            count = int(total[j + 1] - total[i])
+            if count >= least or cut[i] > size:
+                found[0].append(nodes[i][0])
+                found[1].append(" ".join(nodes[i][1:]))
+                found[2].append(count)
     return pa.table([pa.array(found[0], pa.string()), pa.array(found[1], pa.string()), pa.array(found[2], pa.int64())],
                     names=["lang", "phrase", "f"])
 
@@ -182,8 +187,8 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, budget: i
     common = Filter(words)
     pairs = materialize(_pair_counts(texts, common).where(F.col("f") >= least))
     suffixes = materialize(_suffixes(texts, common, Filter(pairs), longest))
-    longer = prefix_groups(suffixes, budget, longest).select("group", "lang", "phrase", "f").groupBy("group").applyInArrow(
-        subtree, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+    longer = prefix_groups(suffixes, budget, longest).select("group", "lang", "phrase", "f", "cut").groupBy("group").applyInArrow(
+        lambda leaves: subtree(leaves, least), "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
     return materialize(words.unionByName(pairs).unionByName(longer)), every.groupBy("lang").agg(F.sum("f").alias("n"))
 
 
