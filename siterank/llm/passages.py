@@ -2,9 +2,9 @@
 
 A window is a run of consecutive words.  Windows of half the wanted length are
 counted first, and only those that occur in several documents are extended to
-the wanted length; of these, again only repeated ones are extended to twice
-their length, and so on until none is left.  The first level shows what to
-remove, the later ones how long the repeated passages are.
+the wanted length, which shows what to remove.  To learn how long the repeated
+passages are, windows that repeat are extended again to twice their length,
+and so on until none is left.
 
 Two things keep the first count small.  Of the half-length windows inside a
 window, the one with the smallest hash stands for it: equal windows choose
@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .hashing import FACTORS, mix, text_bytes, word_hashes
 from .repeats import sliding_minimum
-from .rows import whole_text
+from .rows import stored, whole_text
 from .tokens import text_blocks
 
 TEXT = ["id", "version"]  # a row's key and the hash of its text
-PAIR = ["left", "right"]  # a window is known by the hashes of its two halves
+PAIR = ["left", "right"]  # a window is known by the hashes of its two halves, of 64 and 32 bits
 
 
 def half_of(window: int) -> int:
@@ -78,11 +78,11 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
                 row = pa.array(np.full(len(start), i))
                 yield pa.RecordBatch.from_arrays(
                     [block.column(0).take(row), block.column(1).take(row), pa.array(start, pa.int32()),
-                     pa.array(parts[start].view(np.int64)), pa.array(parts[start + window - half].view(np.int64))],
+                     pa.array(parts[start].view(np.int64)), pa.array((parts[start + window - half] >> np.uint64(32)).astype(np.uint32).view(np.int32))],
                     names=["id", "version", "start", "left", "right"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(extend, f"id {kind}, version long, start int, left long, right long")
+    return texts.mapInArrow(extend, f"id {kind}, version long, start int, left long, right int")
 
 
 def _in_several(rows: DataFrame, by: list[str]) -> DataFrame:
@@ -95,64 +95,73 @@ def _in_several(rows: DataFrame, by: list[str]) -> DataFrame:
                        .where("first < last").drop("last"))
 
 
-def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """Windows (id, version, start, length) of ``texts`` that also start under a smaller id, at every length.
+def candidate_windows(texts: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Windows that may repeat an earlier text in part, and the texts (id, version, n_words) that repeat one as a whole.
 
-    Lengths are ``window``, twice that, and so on.  ``texts`` has id, version,
-    text and the anchors of its windows.
+    ``texts`` has id, version and text, without nulls.
     """
-    occurrences = texts.select(*TEXT, F.explode("anchors").alias("anchor"))
+    sketches = stored(_representatives(texts, window), "sketches")
+    earliest = stored(sketches.groupBy("digest").agg(F.min(F.struct("id", "version", "anchors")).alias("row")), "texts")
+    copies = sketches.select(*TEXT, "digest", "n_words").join(
+        earliest.select("digest", F.col("row.id").alias("first")), "digest").where("id > first").select(*TEXT, "n_words").distinct()
+    occurrences = earliest.select("row.id", "row.version", F.explode("row.anchors").alias("anchor"))
     shared = occurrences.join(_in_several(occurrences, ["anchor"]), "anchor").groupBy(*TEXT).agg(
         F.collect_list("anchor").alias("anchors"))
-    windows = materialize(_windows(texts.drop("anchors").join(shared, TEXT).select(*TEXT, "text", "anchors"), window))
-    found, length = None, window
+    return stored(_windows(texts.join(shared, TEXT).select(*TEXT, "text", "anchors"), window), "windows"), copies
+
+
+def passage_lengths(docs: DataFrame, window: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key`` and ``longest`` of every row that repeats ``window`` words or more of a row with a smaller key.
+
+    ``longest`` is the greatest of ``window``, twice that, and so on, at which
+    a run of words repeats an earlier row.  Nulls are treated as by
+    ``remove_repeated_passages``; rows that share a key give one row.
+    """
+    texts = _texts(docs, key, text).where("id is not null")
+    windows, copies = candidate_windows(texts, window)
+    doublings = F.floor(F.log2(F.col("n_words") / window) + 1e-9)
+    found, length = copies.select("id", (F.pow(F.lit(2), doublings) * window).cast("long").alias("longest")), window
     while True:
-        alive = materialize(windows.join(_in_several(windows, PAIR), PAIR).withColumn("later", F.col("id") > F.col("first")))
-        level = alive.where("later").select(*TEXT, "start", F.lit(length).alias("length"))
-        found = found.unionByName(level) if found else level
+        alive = stored(windows.join(_in_several(windows, PAIR), PAIR), "repeated")
         if alive.isEmpty():
-            return found
-        after = alive.select(*TEXT, (F.col("start") - length).alias("start"), F.xxhash64(*PAIR).alias("next"))
-        windows = materialize(alive.join(after, [*TEXT, "start"]).select(
-            *TEXT, "start", F.xxhash64(*PAIR).alias("left"), F.col("next").alias("right")))
+            return found.groupBy("id").agg(F.max("longest").alias("longest")).withColumnRenamed("id", key)
+        found = found.unionByName(alive.where("id > first").select("id", F.lit(length).cast("long").alias("longest")).distinct())
+        after = alive.select(*TEXT, (F.col("start") - length).alias("start"), F.hash(*PAIR).alias("next"))
+        windows = stored(alive.join(after, [*TEXT, "start"]).select(
+            *TEXT, "start", F.xxhash64(*PAIR).alias("left"), F.col("next").alias("right")), "windows")
         length *= 2
 
 
+def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("version"), whole_text(text).alias("text"))
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per input row: ``key``, n_words, spans, kept and longest.
+    """One row per input row: ``key``, n_words, spans and kept.
 
     Words are separated by ASCII white space.  Every word in a run of
     ``window`` words that also starts in a row with a smaller key is removed;
     ``spans`` are the maximal removed stretches (start, end) in words and
-    ``kept`` the other words, joined by single spaces.  ``longest`` is the
-    greatest length of ``window``, twice that, ... at which a run repeats an
-    earlier row, null if none does.
+    ``kept`` the other words, joined by single spaces.
 
     A null text has no words.  Rows with a null key are kept whole and match
     nothing.  Rows that share a key do not repeat each other.
     """
-    texts = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("version"), whole_text(text).alias("text"))
-    known = texts.where("id is not null")
-    sketches = materialize(_representatives(known, window))
-    earliest = materialize(sketches.groupBy("digest").agg(F.min(F.struct("id", "version", "anchors")).alias("row")))
-    copies = sketches.select(*TEXT, "digest", "n_words").join(earliest.select("digest", F.col("row.id").alias("first")), "digest").where(
-        "id > first").select(*TEXT, F.col("n_words"))
-    doublings = F.floor(F.log2(F.col("n_words") / window) + 1e-9)
-    anchored = known.join(earliest.select("row.*"), TEXT)
-    part = repeated_windows(anchored, window).groupBy(*TEXT).agg(
-        F.collect_set(F.when(F.col("length") == window, F.col("start"))).alias("starts"), F.max("length").cast("long").alias("longest"))
-    decided = part.unionByName(copies.distinct().select(
-        *TEXT, F.lit(None).cast("array<int>").alias("starts"), (F.pow(F.lit(2), doublings) * window).cast("long").alias("longest")))
+    texts = _texts(docs, key, text)
+    windows, copies = candidate_windows(texts.where("id is not null"), window)
+    part = windows.join(_in_several(windows, PAIR), PAIR).where("id > first").groupBy(*TEXT).agg(F.collect_set("start").alias("starts"))
+    decided = part.withColumn("whole", F.lit(False)).unionByName(
+        copies.select(*TEXT, F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("whole")))
 
     def cut(batches):
         for block in text_blocks(batches, "text"):
             counts, spans, kept = [], [], []
-            for content, starts, longest in zip(*(block.column(c).to_pylist() for c in (1, 2, 3)), strict=True):
+            for content, starts, whole in zip(*(block.column(c).to_pylist() for c in (1, 2, 3)), strict=True):
                 words = content.split()  # bytes split at ASCII white space only
                 edges = np.zeros(len(words) + 1, np.int64)
-                if longest and starts is None:
+                if whole:
                     edges[0], edges[-1] = 1, -1
-                elif longest:
+                elif starts:
                     edges[starts] += 1
                     edges[np.array(starts) + window] -= 1
                 gone = np.cumsum(edges) > 0
@@ -164,9 +173,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, key: str = "doc_
             yield pa.RecordBatch.from_arrays(
                 [block.column(0), pa.array(counts, pa.int64()),
                  pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                 pa.array(kept, pa.binary()).cast(pa.string()), block.column(3)],
-                names=["id", "n_words", "spans", "kept", "longest"])
+                 pa.array(kept, pa.binary()).cast(pa.string())],
+                names=["id", "n_words", "spans", "kept"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return texts.join(decided, TEXT, "left").select("id", F.col("text").cast("binary"), "starts", "longest").mapInArrow(
-        cut, f"id {kind}, n_words long, spans array<struct<start:bigint,end:bigint>>, kept string, longest long").withColumnRenamed("id", key)
+    return texts.join(decided, TEXT, "left").select("id", F.col("text").cast("binary"), "starts", "whole").mapInArrow(
+        cut, f"id {kind}, n_words long, spans array<struct<start:bigint,end:bigint>>, kept string").withColumnRenamed("id", key)

@@ -114,4 +114,4 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     """What remains of every document without runs of 50 words that an earlier document contains."""
     cut = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"), "longest")
+    return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))

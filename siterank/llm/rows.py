@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, new_run_dir
 
 # Largest table, in bytes, that is sent to every executor.
 BROADCAST_BYTES = 16 << 20
@@ -25,6 +25,17 @@ def small_side(table: DataFrame, row_bytes: int = 16) -> DataFrame:
     return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
 
 
+def stored(table: DataFrame, purpose: str) -> DataFrame:
+    """``table``, written to a new folder beside the checkpoints and read back.
+
+    Cuts lineage as a checkpoint does, in a compressed form: for tables with
+    many narrow rows.
+    """
+    path = new_run_dir(table.sparkSession, purpose)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def row_key(text: str = "text", key: str = "doc_id") -> Column:
     """A key that two rows share only if they repeat the same document."""
     return F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("hash"))

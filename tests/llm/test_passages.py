@@ -40,8 +40,10 @@ def test_equals_brute_force(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts], "doc_id long, text string, start string")
     for window in (10, 11):
         got = passages.remove_repeated_passages(docs, window).collect()
-        assert sorted(((r["doc_id"], r["n_words"], r["kept"], r["longest"]) for r in got), key=str) == sorted(
-            expected(texts, window), key=str)
+        brute = expected(texts, window)
+        assert sorted(((r["doc_id"], r["n_words"], r["kept"]) for r in got), key=str) == sorted((r[:3] for r in brute), key=str)
+        lengths = {r["doc_id"]: r["longest"] for r in passages.passage_lengths(docs, window).collect()}
+        assert lengths == {i: max(r[3] or 0 for r in brute if r[0] == i) for i, *_, longest in brute if longest}
         assert all(sum(s["end"] - s["start"] for s in r["spans"]) == r["n_words"] - len(r["kept"].split(" ")) * bool(r["kept"]) for r in got)
 
 
