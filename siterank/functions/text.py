@@ -42,6 +42,12 @@ def json_string_field(variant: Column, key: str) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(variant, f"$.{key}", "string"))
 
 
+def json_number(variant: Column) -> Column:
+    """The value as a double if it is a JSON number, else null; digits in quotes are no number."""
+    number = F.schema_of_variant(variant).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(number, F.try_variant_get(variant, "$", "double"))
+
+
 def is_single_json_object(text: Column) -> Column:
     """Whether the whole text is one JSON object.
 

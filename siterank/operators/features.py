@@ -38,18 +38,18 @@ def radius_poi_features(places: DataFrame, pois: DataFrame, radius_m: float = 50
 def indicator_columns(df: DataFrame, column: str, prefix: str) -> list:
     """One boolean per distinct observed value of ``column`` (sorted), true where equal.
 
-    Raises when two values would give column names that differ only in
-    case, which Spark cannot tell apart.
+    Column names that would differ only in case, which Spark cannot tell
+    apart, get a number from the second one on.
     """
     values = sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
-    seen: dict[str, str] = {}
+    used: set[str] = set()
     cols = []
     for v in values:
-        name = f"{prefix}{v}"
-        low = name.lower()
-        if low in seen:
-            raise ValueError(f"indicator columns {seen[low]!r} and {name!r} differ only in case")
-        seen[low] = name
+        name, number = f"{prefix}{v}", 1
+        while name.lower() in used:
+            number += 1
+            name = f"{prefix}{v}_{number}"
+        used.add(name.lower())
         cols.append(F.coalesce(F.col(column) == F.lit(v), F.lit(False)).alias(name))
     return cols
 

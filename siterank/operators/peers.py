@@ -12,6 +12,19 @@ DISTRICT_KEY = ["city_id", "district"]
 PEER_KEY = ["city_id", "district", "place_type"]
 
 
+def district_aggregates(places: DataFrame) -> DataFrame:
+    """Means of rating, reviews and score, and the place count, of every district."""
+    return places.groupBy(*DISTRICT_KEY).agg(
+        F.avg("rating").alias("district_avg_rating"), F.avg("review_count").alias("district_avg_reviews"),
+        F.count(F.lit(1)).alias("district_place_count"), F.avg("success_score").alias("district_avg_score"))
+
+
+def peer_aggregates(places: DataFrame) -> DataFrame:
+    """Number of places and mean score of every business type in every district."""
+    return places.groupBy(*PEER_KEY).agg(F.count(F.lit(1)).alias("type_count_in_district"),
+                                         F.avg("success_score").alias("type_avg_score"))
+
+
 def district_stats(places: DataFrame) -> DataFrame:
     """District means of rating, reviews and score, and the place count.
 
@@ -19,10 +32,7 @@ def district_stats(places: DataFrame) -> DataFrame:
     district key; the aggregate has one row per district, so Spark
     broadcasts it when small and splits a skewed district otherwise.
     """
-    agg = places.groupBy(*DISTRICT_KEY).agg(
-        F.avg("rating").alias("district_avg_rating"), F.avg("review_count").alias("district_avg_reviews"),
-        F.count(F.lit(1)).alias("district_place_count"), F.avg("success_score").alias("district_avg_score"))
-    return places.select("place_id", *DISTRICT_KEY).join(agg, DISTRICT_KEY, "left").select(
+    return places.select("place_id", *DISTRICT_KEY).join(district_aggregates(places), DISTRICT_KEY, "left").select(
         "place_id", "city_id", "district", "district_avg_rating", "district_avg_reviews", "district_place_count",
         "district_avg_score")
 

@@ -2,9 +2,9 @@
 
 Exact quantiles are computed from a value histogram: rows are first
 pre-aggregated to (group, value, count) with map-side combining, so a hot
-group shuffles only its distinct values; a sort-based running count then
-finds the order statistics.  The sort spills to disk instead of holding a
-group in memory, unlike the built-in ``percentile``.
+group shuffles only its distinct values.  Running counts over the sorted values
+then find the order statistics.  They are taken within ranges of values and
+shifted by the totals of the ranges before, so no task holds a whole group.
 """
 
 from __future__ import annotations
@@ -14,6 +14,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
+
+def running_totals(table: DataFrame, keys: Sequence[str], value: str, sums: Sequence[str]) -> DataFrame:
+    """``table`` with ``<sum>_upto`` and ``<sum>_all`` for every column of ``sums``.
+
+    Those are the totals over the group's rows with a value up to the row's own,
+    and over the whole group.  ``table`` has one row per group and value.
+    """
+    ranged = materialize(table.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id()))
+    group = [F.col(f"_key{i}") for i in range(len(keys))] or [F.lit(0)]
+    totals = ranged.groupBy(F.col("_range").alias("_at"), *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]).agg(
+        *[F.sum(s).alias(f"_{s}_sum") for s in sums])
+    earlier = Window.partitionBy(*group).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = totals.select("*", *[F.coalesce(F.sum(f"_{s}_sum").over(earlier), F.lit(0)).alias(f"_{s}_before") for s in sums],
+                           *[F.sum(f"_{s}_sum").over(Window.partitionBy(*group)).alias(f"{s}_all") for s in sums])
+    same = F.col("_range") == F.col("_at")
+    for i, k in enumerate(keys):
+        same &= F.col(k).eqNullSafe(F.col(f"_key{i}"))
+    within = Window.partitionBy("_range", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranged.join(shifts, same).select(
+        *table.columns, *[(F.sum(s).over(within) + F.col(f"_{s}_before")).alias(f"{s}_upto") for s in sums],
+        *[f"{s}_all" for s in sums])
+
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Sequence[str] = (),
                     names: Sequence[str] | None = None) -> DataFrame:
@@ -28,9 +52,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Seq
     keys = list(keys)
     hist = (df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
             .groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
-    part = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    running = part.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("_cum", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(part))
+    hist = running_totals(hist, keys, "_v", ["_c"]).withColumnsRenamed({"_c_upto": "_cum", "_c_all": "_n"})
     aggs: list[Column] = [F.first("_n").alias("n")]
     for p, name in zip(probs, names):
         pos = (F.col("_n") - 1) * F.lit(float(p))
