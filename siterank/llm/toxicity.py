@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .rows import whole_text
+from .hashing import shingle_hashes, text_bytes, word_hashes
+from .rows import stored, whole_text
 from .tokens import text_blocks
 
 # Cue words in English, French, Spanish and German.
@@ -156,11 +157,11 @@ class ToxicityModel:
     weights: tuple[float, ...]  # the last is the bias
 
 
-def beginning_counts(examples: DataFrame, least: int = 3) -> list:
+def beginning_counts(examples: DataFrame, least: int, odds: float) -> list:
     """Toxic and clean documents per word beginning and half of ``examples`` (text, toxic, half).
 
-    Only beginnings that stand in ``least`` toxic documents, and in a third as
-    many toxic as clean ones, are returned.
+    Only beginnings that stand in ``least`` toxic documents, and ``odds`` times
+    as many toxic as clean ones, are returned; others could not be chosen.
     """
     kinds = ("toxic_0", "clean_0", "toxic_1", "clean_1")
 
@@ -180,21 +181,48 @@ def beginning_counts(examples: DataFrame, least: int = 3) -> list:
         count, "start string, " + ", ".join(f"{k} long" for k in kinds)).groupBy("start").agg(
         *[F.sum(k).alias(k) for k in kinds])
     toxic, clean = F.col("toxic_0") + F.col("toxic_1"), F.col("clean_0") + F.col("clean_1")
-    return counts.where((toxic >= least) & (toxic >= clean / 3)).orderBy(toxic.desc(), "start").limit(20_000).collect()
+    return counts.where((toxic >= least) & (toxic >= clean * odds)).collect()
+
+
+def evidence_needed(documents: int) -> float:
+    """The likelihood ratio that the best of all beginnings would reach by chance.
+
+    There are some hundreds times the square root of the documents.
+    """
+    return 2 * math.log(200 * math.sqrt(documents))
+
+
+def without_copies(examples: DataFrame) -> DataFrame:
+    """One of the ``examples`` (doc_id, text, toxic) for each group of copies.
+
+    Every word of a toxic document that was copied often would look like an
+    insult.  Copies, edited ones too, mostly share the run of five words with
+    the smallest hash, and those that do not mostly share the one with the
+    largest.  One document is kept for each such run.
+    """
+    @F.arrow_udf("array<bigint>")
+    def sign(texts: pa.Array) -> pa.Array:
+        words, at = word_hashes(*text_bytes(texts))
+        runs = (shingle_hashes(words[a:b], 5) for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True))
+        return pa.array([r[[0, -1]].view(np.int64) if len(r) else [0, 0] for r in runs], pa.list_(pa.int64()))
+
+    signed = examples.withColumn("runs", sign("text"))
+    for end in (0, 1):
+        signed = signed.groupBy(F.get("runs", F.lit(end)).alias("run")).agg(
+            F.min_by(F.struct(*signed.columns), "doc_id").alias("e")).select("e.*")
+    return signed.drop("runs")
 
 
 def chosen_beginnings(counts: list[tuple[str, int, int]], toxic: int, clean: int) -> dict[str, float]:
     """Beginnings whose occurrence tells toxic from clean documents beyond chance, with their log odds.
 
-    ``counts`` has (beginning, toxic documents, clean documents).  The
-    likelihood ratio must exceed what the best of all beginnings, some
-    hundreds times the square root of the documents, would reach by chance.
-    A longer beginning is listed only if its odds differ from the shorter's.
+    ``counts`` has (beginning, toxic documents, clean documents).  A longer
+    beginning is listed only if its odds differ from the shorter's.
     """
     if not toxic or not clean:
         return {}
     share = toxic / (toxic + clean)
-    chance = 2 * math.log(200 * math.sqrt(toxic + clean))
+    chance = evidence_needed(toxic + clean)
     kept: dict[str, float] = {}
     for start, t, c in sorted(counts, key=lambda r: (len(r[0]), r[0])):
         gain = 2 * sum(k * math.log(k / ((t + c) * s)) for k, s in ((t, share), (c, 1 - share)) if k)
@@ -206,17 +234,29 @@ def chosen_beginnings(counts: list[tuple[str, int, int]], toxic: int, clean: int
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 0.1) -> np.ndarray:
-    """Newton's method for a logistic regression with an L2 penalty on all but the bias."""
+    """Newton's method for a logistic regression with an L2 penalty on all but the bias.
+
+    Steps are halved until they lower the loss, so it also converges where
+    the features separate the classes almost perfectly.
+    """
     x = np.column_stack([x, np.ones(len(x))])
     ridge = np.full(x.shape[1], penalty)
     ridge[-1] = 1e-3
+
+    def loss(w):
+        z = x @ w
+        return weight @ (np.logaddexp(0, z) - y * z) + ridge @ (w * w) / 2
+
     w = np.zeros(x.shape[1])
-    for _ in range(50):
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (weight * (y - p)) - ridge * w
         step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + np.diag(ridge), slope)
-        w += np.clip(step, -2, 2)
-        if np.abs(step).max() < 1e-6:
+        size, now = 1.0, loss(w)
+        while size > 1e-9 and loss(w + size * step) > now - 1e-4 * size * (slope @ step):
+            size /= 2
+        w += size * step
+        if np.abs(size * step).max() < 1e-6:
             break
     return w
 
@@ -234,11 +274,14 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Tox
     share = min(1.0, max_examples / max(marks.count(), 1))
     chosen = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     half = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("half")), F.lit(2)).cast("int").alias("half")
-    # The examples are bounded, so they may go to every executor.
-    examples = docs.select("doc_id", whole_text("text").alias("text")).join(F.broadcast(chosen), "doc_id").select(
-        "text", "toxic", half)
+    # The examples are bounded, so they may go to every executor, and what is learned from them to the driver.
+    examples = stored(without_copies(docs.select("doc_id", whole_text("text").alias("text")).join(F.broadcast(chosen), "doc_id")).select(
+        "text", "toxic", half), "examples")
     sizes = {(r["toxic"], r["half"]): r["count"] for r in examples.groupBy("toxic", "half").count().collect()}
-    counts = beginning_counts(examples)
+    toxic, clean = (max(1, sizes.get((k, 0), 0) + sizes.get((k, 1), 0)) for k in (1, 0))
+    # A beginning that stands in toxic documents only needs so many of them to be chosen from a half.
+    least = max(3, math.floor(evidence_needed((toxic + clean) // 2 or 1) / (2 * math.log(1 + clean / toxic)) * 0.8))
+    counts = beginning_counts(examples, least, 2 * toxic / clean)
 
     def beginnings(halves):
         size = lambda toxic: sum(sizes.get((toxic, h), 0) for h in halves)
