@@ -35,6 +35,7 @@ from .tokens import text_blocks
 # 40 bands of 4 min-hashes: a pair with similarity 0.8 shares no band with a probability of 7e-10.
 BANDS, BAND_ROWS = 40, 4
 COLUMN_BLOCKS = 8
+TILE_ROWS = 1000
 SUPPORT_BITS = 5  # overlaps are bounded over 32 blocks of columns
 SLOPES = np.random.default_rng(11).integers(0, 1 << 31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 BAND_FACTORS = np.random.default_rng(12).integers(0, 1 << 63, (BANDS, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -91,17 +92,36 @@ def _incidence(docs: DataFrame, schema: str, row, words: int) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (u, v) of set ids whose sets are similar."""
-    left = sets.select(F.col("node").alias("u"), F.col("shingles").alias("a"))
-    right = sets.select(F.col("node").alias("v"), F.col("shingles").alias("b"))
+    """The pairs (u, v) of set ids whose sets are similar; ``pairs`` also has a band that both share.
+
+    A band's pairs form tiles of at most about ``TILE_ROWS`` sets on each
+    side.  Every set is sent once to each tile that needs it, however many
+    pairs it has there, and stands before the tile's pairs.
+    """
+    parts = materialize(pairs.groupBy("band").agg(F.ceil(F.greatest(
+        F.approx_count_distinct("u"), F.approx_count_distinct("v")) / TILE_ROWS).cast("int").alias("parts")).where("parts > 1"))
+    part = lambda name: F.pmod(F.xxhash64(name), F.coalesce("parts", F.lit(1))).cast("int")
+    tile = ["band", "row", "column"]
+    asked = pairs.join(parts, "band", "left").select("band", part("u").alias("row"), part("v").alias("column"), "u", "v")
+    needed = asked.select(*tile, "u").union(asked.select(*tile, "v")).distinct().join(sets.withColumnRenamed("node", "u"), "u")
+    entries = needed.select(*tile, "u", F.lit(None).cast("binary").alias("v"), "shingles").unionByName(
+        asked.withColumn("shingles", F.lit(None).cast("binary")))
 
     def compare(batches):
+        now, known = None, {}
         for batch in batches:
-            unpack = lambda name: [np.frombuffer(x, np.uint64) for x in batch.column(name).to_pylist()]
-            keep = [similar(a, b, percent) for a, b in zip(unpack("a"), unpack("b"), strict=True)]
-            yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
-
-    return materialize(pairs.join(left, "u").join(right, "v").select("u", "v", "a", "b").mapInArrow(
+            found: tuple[list, list] = ([], [])
+            for *at, u, v, shingles in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if at != now:
+                    now, known = at, {}
+                if v is None:
+                    known[u] = np.frombuffer(shingles, np.uint64)
+                elif similar(known[u], known[v], percent):
+                    found[0].append(u)
+                    found[1].append(v)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in found], names=["u", "v"])
+
+    return materialize(entries.repartition(*[F.col(c) for c in tile]).sortWithinPartitions(*tile, F.col("v").isNotNull()).mapInArrow(
         compare, "u binary, v binary"))
 
 
@@ -165,8 +185,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     shared = materialize(postings.join(blocks.select("band", "u", F.col("least.size").alias("u_size")), "band").select(
         "band", "node", "size", "u", "u_size"))
     fits = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
-    pairs = materialize(shared.where((F.col("u") != F.col("node")) & fits(F.col("size"), F.col("u_size"))).select(
-        "u", F.col("node").alias("v")).distinct())
+    once = lambda table: table.groupBy("u", "v").agg(F.min("band").alias("band"))
+    pairs = materialize(once(shared.where((F.col("u") != F.col("node")) & fits(F.col("size"), F.col("u_size"))).select(
+        "u", F.col("node").alias("v"), "band")))
 
     wanted = materialize(shared.select("node").distinct().join(sets.select("node", "key"), "node"))
     again = texts.join(small_side(wanted.select("key").distinct()), "key", "left_semi")
@@ -188,17 +209,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     share = F.aggregate("support", F.lit(0), lambda total, x: total + x) / F.col("size")
     hubs = open_rows.groupBy("band").agg(F.max(F.struct(share.alias("share"), *columns)).alias("hub"))
     hub = lambda name: F.col("hub")[name]
-    central = materialize(open_rows.join(hubs, "band").where(can_link(hub)).select(
-        F.least("node", hub("node")).alias("u"), F.greatest("node", hub("node")).alias("v")).distinct().join(
+    central = materialize(once(open_rows.join(hubs, "band").where(can_link(hub)).select(
+        F.least("node", hub("node")).alias("u"), F.greatest("node", hub("node")).alias("v"), "band")).join(
         pairs, ["u", "v"], "left_anti"))
     links = links.unionByName(_linked(central, matrix, percent))
 
     open_rows = _unconnected(open_rows.drop("root"), links)
     other = open_rows.select("band", *[F.col(c).alias(f"v_{c}") for c in columns])
-    rest = open_rows.join(other, "band").where(
+    rest = materialize(once(open_rows.join(other, "band").where(
         (F.col("node") < F.col("v_node")) & can_link(lambda name: F.col(f"v_{name}"))).select(
-        F.col("node").alias("u"), F.col("v_node").alias("v")).distinct().join(
-        pairs.unionByName(central), ["u", "v"], "left_anti")
+        F.col("node").alias("u"), F.col("v_node").alias("v"), "band")).join(
+        pairs.unionByName(central), ["u", "v"], "left_anti"))
     roots = materialize(connected_components(links.unionByName(_linked(rest, matrix, percent))))
 
     named = roots.join(sets.select("node", "key"), "node")
