@@ -125,8 +125,10 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
         F.broadcast(before), "shard").select("shard", "block", (F.col("start") + F.col("shard_start")).alias("block_start")))
 
     def unpack(batches):
+        word_encoder.cache_clear()  # a worker that has encoded before still holds its words
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
                 ends = [*row["offsets"][1:], row["n_ids"]]
                 ids = [unpack_bits(row["packed"], row["bits"], a, b - a).tobytes()
                        for a, b in zip(row["offsets"], ends, strict=True)]

@@ -168,7 +168,7 @@ def redact_secrets(docs: DataFrame, mark: str = "[REDACTED]", false_discovery_ra
     """
     keyed = docs.withColumn("_key", row_key())
     found = materialize(find_secrets(keyed, false_discovery_rate, key="_key").where(F.size("spans") > 0)
-                        .dropDuplicates(["_key"]))
+                        .dropDuplicates(["_key"]).select("_key", F.col("spans").alias("_spans")))
 
     def cut(done, span):
         begins = span["start"] >= done["at"]
@@ -177,11 +177,11 @@ def redact_secrets(docs: DataFrame, mark: str = "[REDACTED]", false_discovery_ra
                         F.greatest(span["end"], done["at"]).alias("at"))
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
-    joined = keyed.join(small_side(found, 200), "_key", "left").withColumn("_cut", F.aggregate("spans", start, cut))
+    joined = keyed.join(small_side(found, 200), "_key", "left").withColumn("_cut", F.aggregate("_spans", start, cut))
     rest = F.substring("text", (F.col("_cut.at") + 1).cast("int"), F.char_length("text"))
-    out = joined.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(
+    out = joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(
         F.concat("_cut.text", rest)))
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        out = out.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(length))
+        out = out.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(length))
     return out.select(*docs.columns)

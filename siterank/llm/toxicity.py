@@ -166,7 +166,7 @@ def beginning_counts(examples: DataFrame, least: int, odds: float) -> list:
     kinds = ("toxic_0", "clean_0", "toxic_1", "clean_1")
 
     def count(batches):
-        for block in text_blocks(batches, "text", 20_000_000):
+        for block in text_blocks(batches, "text", 4_000_000):
             seen = {k: Counter() for k in kinds}
             for text, toxic, half in zip(*(c.to_pylist() for c in block.columns), strict=True):
                 words = set(WORD.findall(text.lower()))
@@ -304,8 +304,8 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Tox
     return ToxicityModel(beginnings([0, 1]), tuple(weights.tolist()))
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``toxicity``, a number from 0 to 1, for every row.  Null texts count as empty."""
+def score(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
+    """``docs`` with ``column``, a number from 0 to 1, for every row.  Null texts count as empty."""
     lexicon, weights = Lexicon(model.beginnings), np.array(model.weights)
 
     @F.arrow_udf("double")
@@ -313,4 +313,4 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         x = np.array([lexicon.features(t) for t in texts.to_pylist()]).reshape(-1, len(FEATURES))
         return pa.array(1 / (1 + np.exp(-(x @ weights[:-1] + weights[-1]))))
 
-    return docs.withColumn("toxicity", rate(whole_text("text")))
+    return docs.withColumn(column, rate(whole_text("text")))

@@ -9,6 +9,8 @@ almost surely too far are abandoned without reading their other dimensions.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -76,7 +78,7 @@ def adaptive_scan(query: np.ndarray, rows: np.ndarray, neighbours: int, block: i
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int = 10, key: str = "vec_id",
-                       vector: str = "embedding", probe_share: float = 0.25, block: int = 16, caution: float = 2.1) -> DataFrame:
+                       vector: str = "embedding", probe_share: float = 0.8, block: int = 16, caution: float = 2.1) -> DataFrame:
     """Per query its nearest rows: query_id, rank from 1, ``key`` and score, the Euclidean distance.
 
     ``queries`` has the same columns as ``vectors``; a row is no neighbour of
@@ -84,7 +86,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     (null, zero, or with null or non-finite parts) take no part.  A query that
     finds fewer than ``neighbours`` rows in its lists is compared with all
     rows.  All usable vectors must have the same length.  ``probe_share`` is
-    the share of the lists that a query looks into.
+    the share of the lists that a query looks into; near vectors without
+    clusters are spread over most lists, so it is high.
     """
     rows, asked = materialize(usable(vectors, key, vector)), materialize(usable(queries, key, vector))
     total = rows.count()
@@ -95,7 +98,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     lists = int(min(MAX_LISTS, max(1, np.sqrt(total) / 4)))
     centres = fit_centres(sample, lists)
     lists = len(centres)
-    probes = min(lists, max(8, round(lists * probe_share)))
+    probes = math.ceil(lists * probe_share)
     rotation = np.linalg.qr(np.random.default_rng(7).normal(size=(sample.shape[1],) * 2))[0]
 
     def assign(count):

@@ -142,6 +142,20 @@ def test_nearest_neighbours(spark):
     assert hits >= 54
 
 
+def test_neighbours_in_many_lists(spark):
+    rows = np.random.default_rng(1).normal(size=(17_000, 24))  # without clusters: the hardest case
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 200 = 0")).select("query_id", "vec_id").collect()
+    true = {(q, int(i)) for q in range(0, len(rows), 200) for i in np.argsort(((rows - rows[q]) ** 2).sum(axis=1))[1:11]}
+    assert len(true & {tuple(r) for r in found}) >= 0.9 * len(true)
+
+
+def test_redaction_keeps_columns_of_any_name(spark):
+    # A made-up credential.
+    row = spark.createDataFrame([("password = 0123456789abcdef0123", 1, 2)], "text string, doc_id long, spans long")
+    assert tuple(secrets.redact_secrets(row).first()) == ("[REDACTED]", 1, 2)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for f in (exact_dedup.exact_duplicates, ngram_join.similar_documents, repeats.remove_repeats, secrets.find_secrets):
