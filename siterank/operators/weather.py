@@ -91,3 +91,24 @@ def weather_summary(obs: DataFrame) -> DataFrame:
         F.avg("temp_max").alias("avg_annual_temp"),
         F.count_if(F.col("precipitation") > F.lit(RAINY_DAY_MM)).cast("bigint").alias("rainy_days_per_year"),
         F.lit(len(PEAK_SEASON_MONTHS)).cast("int").alias("peak_season_months"))
+
+
+MEASURES = ["temp_max", "temp_min", "precipitation", "wind_speed"]
+
+
+def weather_anomalies(obs: DataFrame, limit: float = 3.0) -> DataFrame:
+    """Days on which a measure lies more than ``limit`` standard deviations from the city's normal for that month.
+
+    The normal is the mean and sample deviation over all days of the calendar
+    month in all years.  Months with fewer than two values, or with equal
+    values only, have none.
+    """
+    days = obs.unpivot(["city_id", "date"], MEASURES, "measure", "value").where(F.col("value").isNotNull())
+    month = ["city_id", "measure", "month"]
+    days = days.withColumn("month", F.month("date"))
+    normal = days.groupBy(*month).agg(
+        F.avg("value").alias("normal_mean"), F.stddev_samp("value").alias("normal_std"), F.min("value").alias("low"),
+        F.max("value").alias("high")).where("low < high").drop("low", "high")
+    z = (F.col("value") - F.col("normal_mean")) / F.col("normal_std")
+    return days.join(normal, month).withColumn("z", z).where(F.abs("z") > limit).select(
+        "city_id", "date", "measure", "value", "normal_mean", "normal_std", "z")

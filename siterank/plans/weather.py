@@ -36,3 +36,8 @@ def weather_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three climate numbers per city."""
     return we.weather_summary(daily_weather(spark, data_dir))
+
+
+def weather_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose weather departs from the city's normal for the calendar month."""
+    return we.weather_anomalies(daily_weather(spark, data_dir))
