@@ -9,8 +9,10 @@ from ..operators import marketplaces as mp
 from ..operators import models as md
 from ..operators import weather as we
 from ..operators.matching import match_places
+from ..operators.opportunity import district_opportunity as rank_markets
 from ..session import materialize, warehouse_root
 from ..sources import store
+from .answers import segment_filter
 from .common import daily_weather, distinct_pois_with_categories, raw, raw_pois, scored_places
 from .features import feature_rows
 from .models import champion
@@ -57,3 +59,9 @@ def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the inputs that prediction jobs send have moved from those that models are trained on."""
     trained = feature_rows(spark, data_dir).where("success_score is not null")
     return drift.input_drift(trained, raw(spark, data_dir, "prediction_jobs"), md.MODEL_INPUTS)
+
+
+def district_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Districts and business types of every city, most unmet demand first."""
+    return rank_markets(raw(spark, data_dir, "districts"), scored_places(spark, data_dir), raw_pois(spark, data_dir),
+                        segment_filter(spark, data_dir))
