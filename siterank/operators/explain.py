@@ -1,27 +1,34 @@
-"""Explanations of tree models: path-dependent tree SHAP and built-in importance.
-
-MLlib has no SHAP.  The fitted trees are read as plain arrays (node split,
-children, leaf value and training cover), broadcast to the executors, and
-``mapInPandas`` computes every row's contributions with the path-dependent
-TreeSHAP algorithm (Lundberg, Erion and Lee, 2018, arXiv:1802.03888).  The
-contributions of a row sum, with the model's expected value, to its
-prediction.
+"""Explanations of models: contributions of every input to a prediction, and built-in importance.
+
+A tree model's contributions are path-dependent tree SHAP values (Lundberg, Erion
+and Lee, 2018, arXiv:1802.03888).  Along the path to a leaf, every input has a
+share of the training rows that stay on the path, and a row either meets the
+input's conditions or not.  The Shapley weights of all subsets of inputs are an
+integral over products of these two, and Gauss-Legendre points give it exactly.
+So all rows of a block and all leaves of a tree are explained by a few array
+operations.  The trees are read from the model's own saved files.
+
+A linear model's contributions are coefficients times distances from the
+training means; a stack adds those of its base models, by the combiner's weights.
+In each case they sum, with the expected value, to the prediction.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import GBTRegressionModel, LinearRegressionModel, RandomForestRegressionModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .models import KEY, model_inputs
+from ..session import new_run_dir
+from .models import KEY, align_inputs, model_inputs
 
 try:  # ship this module's code with the task, so executors need not have the package installed
     from pyspark import cloudpickle
@@ -30,159 +37,136 @@ try:  # ship this module's code with the task, so executors need not have the pa
 except (ImportError, AttributeError, ValueError):
     pass
 
+ENSEMBLES = (GBTRegressionModel, RandomForestRegressionModel)
+ROWS_AT_ONCE = 256
+
+
+class Paths(NamedTuple):
+    """A tree's leaves (rows) by the inputs on the path to them (columns, padded with conditions that always hold)."""
+    feature: np.ndarray
+    above: np.ndarray
+    upto: np.ndarray
+    share: np.ndarray
+    value: np.ndarray
+    reached: np.ndarray
+
 
 def tree_model(model: PipelineModel):
     """The ensemble stage of a pipeline, or None for models without trees."""
     last = model.stages[-1]
-    return last if isinstance(last, (GBTRegressionModel, RandomForestRegressionModel)) else None
-
-
-def _tree_arrays(java_tree):
-    """Flatten an MLlib tree (through its JVM nodes) into parallel arrays."""
-    feats, thr, left, right, value, cover = [], [], [], [], [], []
-    stack = [(java_tree.rootNode(), -1, 0)]
-    while stack:
-        node, parent, side = stack.pop()
-        idx = len(feats)
-        if parent >= 0:
-            (left if side == 0 else right)[parent] = idx
-        value.append(float(node.prediction()))
-        cover.append(float(node.impurityStats().count()))
-        if node.getClass().getSimpleName() == "InternalNode":
-            split = node.split()
-            feats.append(int(split.featureIndex()))
-            thr.append(float(split.threshold()))
-            left.append(-1)
-            right.append(-1)
-            stack.append((node.rightChild(), idx, 1))
-            stack.append((node.leftChild(), idx, 0))
-        else:
-            feats.append(-1)
-            thr.append(0.0)
-            left.append(-1)
-            right.append(-1)
-    return (np.array(feats), np.array(thr), np.array(left), np.array(right), np.array(value), np.array(cover))
-
-
-def extract_trees(ensemble) -> tuple[list, list[float]]:
-    """(trees as arrays, weight of each tree in the prediction)."""
-    jtrees = ensemble._java_obj.trees()
-    trees = [_tree_arrays(jtrees[i]) for i in range(len(jtrees))]
-    if isinstance(ensemble, RandomForestRegressionModel):
-        weights = [1.0 / len(trees)] * len(trees)
+    return last if isinstance(last, ENSEMBLES) else None
+
+
+def _leaf_paths(nodes: dict) -> Paths:
+    leaves, open_nodes = [], [(nodes[0], {})]
+    while open_nodes:
+        node, path = open_nodes.pop()
+        if node["leftChild"] < 0:
+            leaves.append((path, node["prediction"], node["cover"] / nodes[0]["cover"]))
+            continue
+        above, upto, share = path.get(node["feature"], (-np.inf, np.inf, 1.0))
+        left, right = nodes[node["leftChild"]], nodes[node["rightChild"]]
+        open_nodes.append((left, path | {node["feature"]: (above, min(upto, node["threshold"]), share * left["cover"] / node["cover"])}))
+        open_nodes.append((right, path | {node["feature"]: (max(above, node["threshold"]), upto, share * right["cover"] / node["cover"])}))
+    width = max(1, *[len(path) for path, _, _ in leaves]) if leaves else 1
+    padded = np.array([[(f, *conditions) for f, conditions in path.items()] + [(0, -np.inf, np.inf, 1.0)] * (width - len(path))
+                       for path, _, _ in leaves])
+    return Paths(padded[..., 0].astype(int), padded[..., 1], padded[..., 2], padded[..., 3],
+                 np.array([value for _, value, _ in leaves]), np.array([reached for _, _, reached in leaves]))
+
+
+def ensemble_paths(spark: SparkSession, ensemble) -> list[tuple[float, Paths]]:
+    """Every tree with its weight in the prediction."""
+    folder = new_run_dir(spark, "trees")
+    ensemble.save(folder)
+    node = F.col("nodeData")
+    rows = spark.read.parquet(f"{folder}/data").select(
+        "treeID", node["id"].alias("id"), node["prediction"].alias("prediction"), node["impurityStats"][0].alias("cover"),
+        node["leftChild"].alias("leftChild"), node["rightChild"].alias("rightChild"), node["split"]["featureIndex"].alias("feature"),
+        F.get(node["split"]["leftCategoriesOrThreshold"], F.lit(0)).alias("threshold")).collect()
+    trees: dict[int, dict] = {}
+    for row in rows:
+        trees.setdefault(row["treeID"], {})[row["id"]] = row.asDict()
+    forest = isinstance(ensemble, RandomForestRegressionModel)
+    weights = [1.0 / len(trees)] * len(trees) if forest else ensemble.treeWeights
+    return [(float(weights[i]), _leaf_paths(trees[i])) for i in sorted(trees)]
+
+
+def tree_contributions(x: np.ndarray, tree: Paths) -> np.ndarray:
+    """SHAP values of one tree: a row per row of ``x``, a column per input."""
+    points, weights = np.polynomial.legendre.leggauss(tree.feature.shape[1] // 2 + 1)
+    at = x[:, tree.feature]
+    met = (at > tree.above) & (at <= tree.upto)
+    total = np.zeros(met.shape)
+    for point, weight in zip((points + 1) / 2, weights / 2, strict=True):
+        factors = (1 - point) * tree.share + point * met
+        total += weight * factors.prod(axis=2, keepdims=True) / factors
+    total *= (met - tree.share) * tree.value[:, None]
+    return total.reshape(len(x), -1) @ np.eye(x.shape[1])[tree.feature.ravel()]
+
+
+def _parts(spark: SparkSession, model: PipelineModel, inputs: Sequence[str], means: dict[str, float] | None):
+    """(weighted trees, a coefficient and a mean per input, expected value) of any of the library's models."""
+    last, slopes, centre = model.stages[-1], np.zeros(len(inputs)), np.zeros(len(inputs))
+    if isinstance(last, ENSEMBLES):
+        trees, constant = ensemble_paths(spark, last), 0.0
+    elif isinstance(last, LinearRegressionModel):
+        constant = float(last.intercept)
+        bases = [s for s in model.stages if isinstance(s, ENSEMBLES)]
+        trees = [(float(c) * w, t) for c, base in zip(last.coefficients, bases) for w, t in ensemble_paths(spark, base)]
+        if not bases:
+            if means is None:
+                raise ValueError("a linear model's contributions need the training means")
+            used = [int(c.removeprefix("__in_")) for c in model.stages[-2].getInputCols()]
+            slopes[used] = last.coefficients.toArray()
+            centre = np.array([means[c] for c in inputs], float)
+            constant += float(slopes @ centre)
     else:
-        weights = [float(w) for w in ensemble.treeWeights]
-    return trees, weights
-
-
-def _expected(tree) -> float:
-    f, _, l, r, v, c = tree
-    leaves = f < 0
-    return float(np.sum(v[leaves] * c[leaves]) / c[0])
-
-
-def _shap_tree(x: np.ndarray, tree, phi: np.ndarray) -> None:
-    """Path-dependent TreeSHAP for one row and one tree (adds into phi)."""
-    feat, thr, left, right, value, cover = tree
-
-    def extend(path, pz, po, pi):
-        d, z, o, w = path
-        n = len(d)
-        d, z, o = d + [pi], z + [pz], o + [po]
-        w = w + [1.0 if n == 0 else 0.0]
-        for i in range(n - 1, -1, -1):
-            w[i + 1] += po * w[i] * (i + 1) / (n + 1)
-            w[i] = pz * w[i] * (n - i) / (n + 1)
-        return d, z, o, w
-
-    def unwind(path, i):
-        d, z, o, w = path
-        n = len(d) - 1
-        w = list(w)
-        nxt = w[n]
-        for j in range(n - 1, -1, -1):
-            if o[i] != 0:
-                tmp = w[j]
-                w[j] = nxt * (n + 1) / ((j + 1) * o[i])
-                nxt = tmp - w[j] * z[i] * (n - j) / (n + 1)
-            else:
-                w[j] = w[j] * (n + 1) / (z[i] * (n - j))
-        return d[:i] + d[i + 1:], z[:i] + z[i + 1:], o[:i] + o[i + 1:], w[:n]
-
-    def unwound_sum(path, i):
-        d, z, o, w = path
-        n = len(d) - 1
-        total = 0.0
-        if o[i] != 0:
-            nxt = w[n]
-            for j in range(n - 1, -1, -1):
-                tmp = nxt / ((j + 1) * o[i])
-                total += tmp
-                nxt = w[j] - tmp * z[i] * (n - j)
-        else:
-            for j in range(n - 1, -1, -1):
-                total += w[j] / (z[i] * (n - j))
-        return total * (n + 1)
-
-    def recurse(j, path, pz, po, pi):
-        path = extend(path, pz, po, pi)
-        if feat[j] < 0:
-            d, z, o, _ = path
-            for i in range(1, len(d)):
-                phi[d[i]] += unwound_sum(path, i) * (o[i] - z[i]) * value[j]
-            return
-        f = feat[j]
-        hot, cold = (left[j], right[j]) if x[f] <= thr[j] else (right[j], left[j])
-        iz, io = 1.0, 1.0
-        d = path[0]
-        k = next((i for i in range(1, len(d)) if d[i] == f), None)
-        if k is not None:
-            iz, io = path[1][k], path[2][k]
-            path = unwind(path, k)
-        recurse(hot, path, iz * cover[hot] / cover[j], io, f)
-        recurse(cold, path, iz * cover[cold] / cover[j], 0.0, f)
-
-    recurse(0, ([], [], [], []), 1.0, 1.0, -1)
-
-
-def shap_values(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
-    """Per row: one contribution per input, the expected value and the prediction.
+        raise ValueError(f"no explanation for {type(last).__name__}")
+    return trees, slopes, centre, constant + sum(w * float(t.value @ t.reached) for w, t in trees)
+
+
+def shap_values(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = (KEY,), means: dict[str, float] | None = None) -> DataFrame:
+    """Per row: one contribution per input (``shap_<input>``), the expected value and the prediction.
 
     Rows go through the model's own fill and assembly stages; the trees are
     broadcast once and each Arrow batch is explained on the executors.
+    ``means`` holds the training mean per input, for linear models only.
     """
-    ens = tree_model(model)
-    if ens is None:
-        raise ValueError("model has no trees to explain")
-    inputs = model_inputs(model)
-    trees, weights = extract_trees(ens)
-    base = float(sum(w * _expected(t) for t, w in zip(trees, weights)))
-    spark = rows.sparkSession
-    bc = spark.sparkContext.broadcast((trees, weights))
-    prepared = model.transform(rows).select(*keep, F.col("prediction").cast("double").alias("prediction"),
-                                            vector_to_array(F.col("features")).alias("_x"))
+    inputs, spark = model_inputs(model), rows.sparkSession
+    trees, slopes, centre, expected = _parts(spark, model, inputs, means)
+    shared = spark.sparkContext.broadcast(trees)
+    prepared = model.transform(align_inputs(rows, inputs)).select(
+        *keep, F.col("prediction").cast("double").alias("prediction"), vector_to_array(F.col("features")).alias("_x"))
     schema = ", ".join([f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keep]
                        + ["prediction double", "expected_value double"] + [f"`shap_{c}` double" for c in inputs])
 
     def explain(batches):
-        ts, ws = bc.value
-        for pdf in batches:
-            X = np.stack(pdf["_x"].to_numpy()) if len(pdf) else np.zeros((0, len(inputs)))
-            out = np.zeros((len(pdf), len(inputs)))
-            for r in range(len(pdf)):
-                for t, w in zip(ts, ws):
-                    phi = np.zeros(len(inputs))
-                    _shap_tree(X[r], t, phi)
-                    out[r] += w * phi
-            res = pdf[list(keep) + ["prediction"]].copy()
-            res["expected_value"] = base
-            for i, c in enumerate(inputs):
-                res[f"shap_{c}"] = out[:, i]
-            yield res
+        for table in batches:
+            for start in range(0, len(table), ROWS_AT_ONCE):
+                block = table.iloc[start:start + ROWS_AT_ONCE]
+                x = np.stack(block["_x"].to_numpy())
+                found = slopes * (x - centre)
+                for weight, tree in shared.value:
+                    found += weight * tree_contributions(x, tree)
+                yield pd.concat([block.drop(columns="_x").assign(expected_value=expected),
+                                 pd.DataFrame(found, block.index, [f"shap_{c}" for c in inputs])], axis=1)
 
     return prepared.mapInPandas(explain, schema)
 
 
+def segment_contributions(contributions: DataFrame, inputs: Sequence[str], segment: Sequence[str]) -> DataFrame:
+    """Mean contribution of every input per segment, strongest first, with the mean prediction that they add up to."""
+    means = contributions.groupBy(*segment).agg(
+        F.count(F.lit(1)).alias("n_places"), F.first("expected_value").alias("base"), F.avg("prediction").alias("predicted_mean"),
+        *[F.avg(f"shap_{c}").alias(f"shap_{c}") for c in inputs])
+    each = F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"shap_{c}").alias("contribution")) for c in inputs]))
+    strongest = Window.partitionBy(*segment).orderBy(F.abs("contribution").desc(), "feature")
+    return means.select(*segment, "n_places", "base", "predicted_mean", each).select(
+        *segment, "feature", "n_places", "contribution", F.row_number().over(strongest).cast("int").alias("rank"), "base",
+        "predicted_mean")
+
+
 def mean_abs_shap(contrib: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Mean |contribution| per input over the rows, ranked (ties by name)."""
     long = contrib.select(F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.abs(F.col(f"shap_{c}")).alias("a"))

@@ -48,24 +48,24 @@ def poi_tag_filter(nodes: DataFrame, ways: DataFrame) -> DataFrame:
     return n.unionByName(w).select("element", "element_id", *TAG_COLUMNS)
 
 
-def in_box(lat, lon):
-    return (lat.isNotNull() & lon.isNotNull() & lat.between(F.col("south"), F.col("north"))
-            & lon.between(F.col("west"), F.col("east")))
+def in_boxes(points: DataFrame, cities: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """``points`` with ``city_id``, a row per city box that holds the point, edges inclusive.
 
-
-def boxes(cities: DataFrame) -> DataFrame:
-    return cities.select("city_id", "south", "west", "north", "east")
+    Points and boxes meet in cells of one degree, so every point is compared
+    with the boxes of its own cell only, and Spark chooses the join by size.
+    """
+    cells = lambda low, high: F.explode(F.sequence(F.floor(low), F.greatest(F.floor(low), F.floor(high))))
+    boxes = cities.select("city_id", "south", "west", "north", "east", cells("south", "north").alias("_row")).withColumn(
+        "_column", cells("west", "east"))
+    located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    inside = F.col(lat).between(F.col("south"), F.col("north")) & F.col(lon).between(F.col("west"), F.col("east"))
+    return located.join(boxes, (F.floor(lat) == F.col("_row")) & (F.floor(lon) == F.col("_column")) & inside).select(
+        *[points[c] for c in points.columns], "city_id")
 
 
 def bbox_filter(nodes: DataFrame, cities: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
-    """(node, city) for every valid node inside a city's box, edges inclusive.
-
-    The city table is tiny (one row per city served), so the box test is a
-    broadcast range join; nodes are never shuffled.
-    """
-    pts = nodes.select("node_id", lat, lon).where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    joined = pts.join(F.broadcast(boxes(cities)), in_box(F.col(lat), F.col(lon)))
-    return joined.select("node_id", "city_id", F.col(lat).alias("latitude"), F.col(lon).alias("longitude")).dropDuplicates(
+    """(node, city) for every valid node inside a city's box, edges inclusive."""
+    return in_boxes(nodes.select("node_id", lat, lon), cities, lat, lon).select("node_id", "city_id", F.col(lat).alias("latitude"), F.col(lon).alias("longitude")).dropDuplicates(
         ["node_id", "city_id"])
 
 
@@ -101,16 +101,13 @@ def collect_pois(nodes: DataFrame, ways: DataFrame, cities: DataFrame, collected
     business-tagged, and placed in a box by their first vertex; positioned at
     the mean of the vertices.  A point in two boxes gives a row per city.
     """
-    box = F.broadcast(boxes(cities))
-    node_pois = (project_tags(nodes).where(is_business())
-                 .join(box, in_box(F.col("latitude"), F.col("longitude")))
+    node_pois = (in_boxes(project_tags(nodes).where(is_business()), cities)
                  .select("city_id", F.lit("node").alias("element"), F.col("node_id").alias("element_id"),
                          *TAG_COLUMNS, "latitude", "longitude")
                  .dropDuplicates(["city_id", "element_id"]))
     tagged_ways = project_tags(ways).where(is_business())
     cent = way_centroid(tagged_ways.select("way_id", "node_ids"), nodes)
-    way_pois = (tagged_ways.select("way_id", *TAG_COLUMNS).join(cent, "way_id")
-                .join(box, in_box(F.col("first_latitude"), F.col("first_longitude")))
+    way_pois = (in_boxes(tagged_ways.select("way_id", *TAG_COLUMNS).join(cent, "way_id"), cities, "first_latitude", "first_longitude")
                 .select("city_id", F.lit("way").alias("element"), F.col("way_id").alias("element_id"),
                         *TAG_COLUMNS, "latitude", "longitude"))
     both = node_pois.unionByName(way_pois)

@@ -17,13 +17,15 @@ from ..operators import places as pl
 from ..operators import pois as po
 from ..operators import weather as we
 from ..session import materialize
+from ..sources import store
 from ..sources.tables import read_table
 
 log = logging.getLogger("siterank")
 
-# Base tables materialized in this session, by (application, table, input folder, parameters).
-# One build serves every later query; jobs that collect or refresh a table build it anew.
-_BUILT: dict[tuple, DataFrame] = {}
+# Base tables materialized in this session, by (application, table, input folder, parameters), with
+# the state of the input they were built from.  One build serves every later query until the input
+# changes; jobs that collect or refresh a table build it anew.
+_BUILT: dict[tuple, tuple[list, DataFrame]] = {}
 
 
 def built_once(spark: SparkSession, key: tuple, build, fresh: bool = False) -> DataFrame:
@@ -32,9 +34,10 @@ def built_once(spark: SparkSession, key: tuple, build, fresh: bool = False) -> D
     if fresh:
         _BUILT.pop(k, None)
         _BUILT.pop((k[0], "features", key[1]), None)
-    if k not in _BUILT:
-        _BUILT[k] = build()
-    return _BUILT[k]
+    state = store.folder_state(spark, key[1])
+    if k not in _BUILT or _BUILT[k][0] != state:
+        _BUILT[k] = state, build()
+    return _BUILT[k][1]
 
 
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

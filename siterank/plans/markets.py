@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import drift, history, sites
 from ..operators import marketplaces as mp
@@ -10,12 +11,13 @@ from ..operators import models as md
 from ..operators import weather as we
 from ..operators.matching import match_places
 from ..operators.opportunity import district_opportunity as rank_markets
+from ..operators.places import dedup_places, places_ingest
 from ..session import materialize, warehouse_root
 from ..sources import store
 from .answers import segment_filter
 from .common import daily_weather, distinct_pois_with_categories, raw, raw_pois, scored_places
 from .features import feature_rows
-from .models import champion
+from .models import champion, score_places, train_test_split
 
 
 def build_marketplaces(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -65,3 +67,18 @@ def district_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Districts and business types of every city, most unmet demand first."""
     return rank_markets(raw(spark, data_dir, "districts"), scored_places(spark, data_dir), raw_pois(spark, data_dir),
                         segment_filter(spark, data_dir))
+
+
+def business_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of places still open as time passes, per district and business type."""
+    responses = raw(spark, data_dir, "place_responses")
+    places = dedup_places(places_ingest(responses)).select("place_id", "response_id", "city_id", "district", "place_type").join(
+        responses.select("response_id", F.col("requested_at").alias("start")), "response_id")
+    return history.business_survival(places, history.place_statuses(raw(spark, data_dir, "place_lookups")))
+
+
+def champion_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the champion's predictions against how places did in every later month."""
+    predictions = score_places(spark, data_dir).select("place_id", "prediction").join(train_test_split(spark, data_dir), "place_id")
+    top = scored_places(spark, data_dir).agg(F.max("log_reviews")).scalar()
+    return drift.prediction_decay(predictions, history.monthly_outcomes(_observations(spark, data_dir), top))

@@ -311,6 +311,17 @@ def score_places(spark: SparkSession, data_dir: str) -> DataFrame:
         "place_id", F.col("success_score").alias("label"), "prediction")
 
 
+def segment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each input adds to the champion's predictions for the places of every district and business type."""
+    _, model = champion(spark, data_dir)
+    inputs, means = md.model_inputs(model), None
+    if not any(isinstance(stage, ex.ENSEMBLES) for stage in model.stages):
+        matrix, known, _ = _matrix(spark, data_dir)
+        means = dict.fromkeys(inputs, 0.0) | _train_test(matrix)[0].agg(*[F.avg(c).alias(c) for c in known]).first().asDict()
+    segment = ["city_id", "district", "place_type"]
+    return ex.segment_contributions(ex.shap_values(model, feature_rows(spark, data_dir), segment, means), inputs, segment)
+
+
 def segment_predictions(spark: SparkSession, data_dir: str, feats: DataFrame, asked: DataFrame) -> DataFrame:
     _, model = champion(spark, data_dir)
     rows = sg.segment_rows(feats)

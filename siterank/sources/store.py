@@ -21,6 +21,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def folder_state(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, length and time of the last change of everything that lies directly in a folder."""
+    fs, folder = _hadoop_fs(spark, path)
+    return sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(folder))
+
+
 def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the new current snapshot of table ``name``; returns its path."""
     version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"

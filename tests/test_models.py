@@ -1,3 +1,5 @@
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +56,44 @@ def test_tree_shap_is_additive(spark):
         assert np.allclose(total, contrib["prediction"], rtol=1e-6, atol=1e-9)
 
 
+def test_tree_shap_equals_weighted_subsets():
+    """Shapley values by definition, for a tree that splits on one input twice."""
+    node = lambda value, cover, left=-1, right=-1, feature=-1, threshold=None: {
+        "prediction": value, "cover": cover, "leftChild": left, "rightChild": right, "feature": feature, "threshold": threshold}
+    nodes = {0: node(0, 10, 1, 2, 0, 0.5), 1: node(5.0, 4), 2: node(0, 6, 3, 4, 1, 2.0), 3: node(0, 4, 5, 6, 0, 1.5), 4: node(-3.0, 2),
+             5: node(1.0, 3), 6: node(0, 1, 7, 8, 2, 0.0), 7: node(7.0, 0.5), 8: node(9.0, 0.5)}
+
+    def value(x, known, at=0):
+        n = nodes[at]
+        if n["leftChild"] < 0:
+            return n["prediction"]
+        sides = n["leftChild"], n["rightChild"]
+        if n["feature"] in known:
+            return value(x, known, sides[int(x[n["feature"]] > n["threshold"])])
+        return sum(nodes[s]["cover"] / n["cover"] * value(x, known, s) for s in sides)
+
+    rows = np.array([[0.5, 2.0, 1.0], [1.0, 1.0, -1.0], [2.0, 1.0, 0.5], [2.0, 3.0, 0.0]])
+    found = ex.tree_contributions(rows, ex._leaf_paths(nodes))
+    for x, got in zip(rows, found, strict=True):
+        orders = list(itertools.permutations(range(3)))
+        want = [np.mean([value(x, o[:o.index(i) + 1]) - value(x, o[:o.index(i)]) for o in orders]) for i in range(3)]
+        assert got == pytest.approx(want)
+
+
+def test_segment_contributions_add_up(spark):
+    df, x, _ = matrix(spark)
+    inputs = ["a", "b", "c", "k"]
+    model = md.fit_ridge(df, inputs, {c: 0.0 for c in inputs})
+    means = df.agg(*[F.avg(c).alias(c) for c in inputs]).first().asDict()
+    half = df.withColumn("half", F.col("a") > 1)
+    rows = ex.segment_contributions(ex.shap_values(model, half, ["half"], means), inputs, ["half"]).toPandas()
+    assert rows["base"].nunique() == 1 and list(rows.groupby("half").size()) == [4, 4]
+    for side, part in rows.groupby("half"):
+        assert part["base"].iloc[0] + part["contribution"].sum() == pytest.approx(part["predicted_mean"].iloc[0])
+        assert part["n_places"].iloc[0] == ((x[:, 0] > 1) == side).sum()
+        assert list(part.sort_values("rank")["contribution"].abs()) == sorted(part["contribution"].abs(), reverse=True)
+
+
 def test_champion_pick(spark):
     runs = spark.createDataFrame([("r1", 0.9), ("r2", 0.95), ("r3", None)], "run_id string, r2 double").withColumn(
         "model_path", F.lit(None).cast("string"))
@@ -74,5 +114,10 @@ def test_saved_stack_reloads(spark, tmp_path):
     model.save(str(tmp_path / "stack"))
     again = PipelineModel.load(str(tmp_path / "stack"))
     p1 = {r.place_id: r.prediction for r in md.predict(model, df).collect()}
-    p2 = {r.place_id: r.prediction for r in md.predict(again, df.drop("k")).collect()}
-    assert p1.keys() == p2.keys()
+    p2 = {r.place_id: r.prediction for r in md.predict(again, df).collect()}
+    assert p1 == pytest.approx(p2)
+    absent = md.predict(again, df.drop("k")).exceptAll(md.predict(again, df.withColumn("k", F.lit(0.0))))
+    assert absent.isEmpty()
+    contrib = ex.shap_values(again, df).toPandas()
+    total = contrib[[f"shap_{c}" for c in inputs]].sum(axis=1) + contrib["expected_value"]
+    assert np.allclose(total, contrib["prediction"], rtol=1e-6)

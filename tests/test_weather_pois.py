@@ -61,3 +61,12 @@ def test_bbox_edges(spark):
                                   "node_id bigint, latitude double, longitude double, tags map<string,string>")
     cities = spark.createDataFrame([(1, 33.97, -6.87, 34.03, -6.80)], "city_id bigint, south double, west double, north double, east double")
     assert [r.node_id for r in po.bbox_filter(nodes, cities).collect()] == [1]
+
+
+def test_boxes_over_several_cells_and_shared_points(spark):
+    points = [(i, -1.5 + 0.25 * i, 0.5 * i - 1, {}) for i in range(12)] + [(99, None, 0.0, {})]
+    boxes = [(1, -1.5, -1.0, 0.5, 2.0), (2, -0.25, -0.5, 1.0, 4.0), (3, 5.0, 5.0, 4.0, 4.0)]
+    nodes = spark.createDataFrame(points, "node_id bigint, latitude double, longitude double, tags map<string,string>")
+    cities = spark.createDataFrame(boxes, "city_id bigint, south double, west double, north double, east double")
+    want = {(n, c) for n, lat, lon, _ in points for c, s, w, north, e in boxes if lat is not None and s <= lat <= north and w <= lon <= e}
+    assert {(r.node_id, r.city_id) for r in po.bbox_filter(nodes, cities).collect()} == want
