@@ -62,12 +62,10 @@ def feature_table(places: DataFrame, pois: DataFrame, climate: DataFrame, with_i
     aggregates joined on their keys; the spatial features come keyed by
     place and are joined on it.
     """
-    ds = peers.district_stats(places).drop("city_id", "district")
-    cs = peers.competition_stats(places)
     near = nearest_poi_features(places, pois)
     dens = radius_poi_features(places, pois)
-    out = (places.join(ds, "place_id", "left").join(cs, "place_id", "left").join(near, "place_id", "left")
-           .join(dens, "place_id", "left").join(climate, "city_id", "left"))
+    out = (peers.with_peers(places).join(peers.district_aggregates(places), peers.DISTRICT_KEY, "left")
+           .join(near, "place_id", "left").join(dens, "place_id", "left").join(climate, "city_id", "left"))
     out = (out.withColumn("price_level_encoded", price_level_encoded(F.col("price_level")))
            .withColumn("log_review_count", F.log1p(F.col("review_count").cast("double")))
            .withColumn("log_total_pois_500m", F.log1p(F.col("total_pois_500m").cast("double"))))

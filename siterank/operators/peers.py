@@ -37,16 +37,22 @@ def district_stats(places: DataFrame) -> DataFrame:
         "district_avg_score")
 
 
-def competition_stats(places: DataFrame) -> DataFrame:
-    """Peer count and mean score per (city, district, type), and the above-peers flag."""
+def with_peers(places: DataFrame) -> DataFrame:
+    """``places`` with the count and mean score of their (city, district, type), and whether they are above it."""
     agg = places.groupBy(*PEER_KEY).agg(F.count(F.lit(1)).alias("type_count_in_district"),
                                         F.avg("success_score").alias("type_avg_score"),
                                         F.min("success_score").alias("_least"), F.max("success_score").alias("_most"))
-    j = places.select("place_id", *PEER_KEY, "success_score").join(agg, PEER_KEY, "left")
     # The mean of equal scores may differ from them by rounding.
     above = (F.col("_least") < F.col("_most")) & (F.col("success_score") > F.col("type_avg_score") * (1 + 1e-12))
     flag = F.when(above, 1).otherwise(0).cast("int")
-    return j.select("place_id", "type_count_in_district", "type_avg_score", flag.alias("above_type_avg"))
+    return places.join(agg, PEER_KEY, "left").select(
+        *[places[c] for c in places.columns], "type_count_in_district", "type_avg_score", flag.alias("above_type_avg"))
+
+
+def competition_stats(places: DataFrame) -> DataFrame:
+    """Peer count and mean score per (city, district, type), and the above-peers flag."""
+    return with_peers(places.select("place_id", *PEER_KEY, "success_score")).select(
+        "place_id", "type_count_in_district", "type_avg_score", "above_type_avg")
 
 
 def dimension_values(places: DataFrame, known_types=KNOWN_TYPES) -> DataFrame:

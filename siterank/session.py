@@ -69,21 +69,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def warehouse_root(spark: SparkSession, data_dir: str | None = None) -> str:
     """Folder holding the published tables.
 
-    ``siterank.warehouse.dir`` when set.  Otherwise a folder beside the
-    checkpoints, one per input folder, so tables built from different
-    sources never mix.
+    Below ``siterank.warehouse.dir`` when set, else beside the checkpoints.
+    Each input folder has a folder of its own there, so tables built from
+    different sources never mix.
     """
     configured = spark.conf.get(WAREHOUSE_CONF, None)
-    if configured:
-        return configured.rstrip("/")
-    root = checkpoint_root(spark)
-    parent = root.rsplit("/", 1)[0] if "/" in root else root
+    root = (configured or checkpoint_root(spark)).rstrip("/")
+    parent = root if configured or "/" not in root else root.rsplit("/", 1)[0]
+    base = parent if configured else f"{parent}/siterank-tables"
     if data_dir is None:
-        return f"{parent}/siterank-tables/default"
+        return f"{base}/default"
     clean = data_dir.rstrip("/")
     label = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in clean.rsplit("/", 1)[-1])
     digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:10]
-    return f"{parent}/siterank-tables/{label}-{digest}"
+    return f"{base}/{label}-{digest}"
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
