@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -288,20 +288,28 @@ def draw_trials(n: int, seed: int = 42, trees=(100, 500), depth=(3, 8), rate=(0.
     return out
 
 
-def hyperparameter_search(train: DataFrame, inputs, medians, budget: Budget = FULL, seed: int = 42) -> list[dict]:
+def hyperparameter_search(train: DataFrame, inputs, medians, budget: Budget = FULL, seed: int = 42,
+                          finished: Mapping[tuple[int, int], float | None] | None = None,
+                          record: Callable[[int, int, float | None], None] = lambda *_: None) -> list[dict]:
     """Mean k-fold R^2 on the training rows for each drawn trial.
 
-    All (trial, fold) fits are independent and run concurrently.
+    All (trial, fold) fits are independent and run concurrently.  ``record``
+    is told each one's R^2 when it ends; those in ``finished`` don't run again.
     """
+    finished = finished or {}
     trials = draw_trials(budget.search_trials, seed, trees=budget.search_trees)
     k = budget.search_folds
     data = train.withColumn("_fold", fold_column(k, seed, salt="search")).cache()
 
     def one(job):
         trial, f = job
+        if (trial["trial"], f) in finished:
+            return trial["trial"], finished[trial["trial"], f]
         params = {x: trial[x] for x in ("n_trees", "max_depth", "learning_rate", "row_sample", "col_sample")}
         m = fit_pipeline(data.where(F.col("_fold") != f), inputs, medians, boosting(seed=seed, **params))
-        return trial["trial"], metrics_row(m, data.where(F.col("_fold") == f))["r2"]
+        r2 = metrics_row(m, data.where(F.col("_fold") == f))["r2"]
+        record(trial["trial"], f, r2)
+        return trial["trial"], r2
 
     try:
         scores = run_parallel(one, [(t, f) for t in trials for f in range(k)], budget.parallelism)
@@ -331,7 +339,3 @@ def default_candidates(budget: Budget, tuned: dict | None = None) -> list[Candid
         Candidate("gradient_boosting", "boosting", boost),
         Candidate("stacking", "stack", {}),
     ]
-
-
-def without(budget: Budget, **kw) -> Budget:
-    return replace(budget, **kw)

@@ -9,6 +9,7 @@ pass another ``budget``.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -104,11 +105,30 @@ def gradient_boosting(spark: SparkSession, data_dir: str, budget: md.Budget = md
     return _test_predictions(spark, data_dir, md.default_candidates(budget)[2], budget)
 
 
+def search_trials(train: DataFrame, inputs, medians, registry: str, budget: md.Budget = md.FULL, seed: int = 42) -> list[dict]:
+    """The search's trials, with every finished fit stored in the registry.
+
+    A search over the same rows, inputs, sizes and seed goes on where an
+    earlier one stopped, whichever job asks for it.
+    """
+    spark = train.sparkSession
+    rows = train.agg(F.count(F.lit(1)), F.sum(F.xxhash64(md.KEY, "label", *inputs).cast("decimal(38,0)"))).first()
+    asked = (tuple(rows), list(inputs), seed, budget.search_trials, budget.search_folds, budget.search_trees)
+    table = f"{registry}/search_trials/{hashlib.sha1(repr(asked).encode()).hexdigest()[:16]}"
+
+    def record(trial: int, fold: int, r2: float | None) -> None:
+        # A folder per fit, since fits end side by side.
+        spark.createDataFrame([(r2,)], "r2 double").coalesce(1).write.mode("append").parquet(f"{table}/trial={trial}/fold={fold}")
+
+    stored = _read_or_empty(spark, table, "r2 double, trial int, fold int").collect()
+    return md.hyperparameter_search(train, inputs, medians, budget, seed, {(r["trial"], r["fold"]): r["r2"] for r in stored}, record)
+
+
 def hyperparameter_search(spark: SparkSession, data_dir: str, seed: int = 42, budget: md.Budget = md.FULL) -> DataFrame:
     """Seeded random search of boosting parameters by 3-fold R^2; the best is refitted."""
     matrix, inputs, medians = _matrix(spark, data_dir)
     train, _ = _train_test(matrix)
-    trials = md.hyperparameter_search(train, inputs, medians, budget, seed)
+    trials = search_trials(train, inputs, medians, _registry(spark, data_dir), budget, seed)
     best = next((t for t in trials if t["is_best"]), None)
     if best is not None:
         md.default_candidates(budget, best)[2].fit(train, inputs, medians, budget)
@@ -216,7 +236,7 @@ def train_and_log(spark: SparkSession, data_dir: str, warehouse: str | None = No
     reg = _registry(spark, data_dir, warehouse)
     matrix, inputs, medians = _matrix(spark, data_dir)
     train, test = _train_test(matrix)
-    trials = md.hyperparameter_search(train, inputs, medians, budget)
+    trials = search_trials(train, inputs, medians, reg, budget)
     best = next((t for t in trials if t["is_best"]), None)
     cands = md.default_candidates(budget, best)
     all_rows = matrix.drop("is_test")
@@ -352,7 +372,7 @@ def leakage_comparison(spark: SparkSession, data_dir: str, budget: md.Budget = m
     for variant, drop in (("all_inputs", ()), ("no_label_derived", md.LABEL_DERIVED)):
         matrix, inputs, medians = _matrix(spark, data_dir, drop=drop, features=feats)
         train, test = _train_test(matrix)
-        trials = md.hyperparameter_search(train, inputs, medians, budget)
+        trials = search_trials(train, inputs, medians, _registry(spark, data_dir), budget)
         best = next((t for t in trials if t["is_best"]), None)
         cands = md.default_candidates(budget, best)
 

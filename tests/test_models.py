@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from siterank.operators import explain as ex
 from siterank.operators import models as md
 from siterank.operators import registry as rg
+from siterank.plans import models as model_plans
 
 
 def test_regression_metrics_hand_case(spark):
@@ -121,3 +122,38 @@ def test_saved_stack_reloads(spark, tmp_path):
     contrib = ex.shap_values(again, df).toPandas()
     total = contrib[[f"shap_{c}" for c in inputs]].sum(axis=1) + contrib["expected_value"]
     assert np.allclose(total, contrib["prediction"], rtol=1e-6)
+
+
+def test_search_repeats_no_finished_fit(spark, tmp_path, monkeypatch):
+    df, _, _ = matrix(spark, n=120)
+    inputs = ["a", "b", "c", "k"]
+    budget = md.Budget(search_trials=2, search_folds=2, search_trees=(2, 3), parallelism=1)
+    fit, fits = md.fit_pipeline, []
+
+    def search(stop_after=99, rows=df, seed=42):
+        def counted(*args):
+            if len(fits) >= stop_after:
+                raise InterruptedError("stopped for the test")
+            fits.append(1)
+            return fit(*args)
+
+        fits.clear()
+        monkeypatch.setattr(md, "fit_pipeline", counted)
+        return model_plans.search_trials(rows, inputs, dict.fromkeys(inputs, 0.0), str(tmp_path), budget, seed)
+
+    with pytest.raises(InterruptedError):
+        search(stop_after=3)
+    first = search()
+    assert len(fits) == 1
+    assert search() == first and not fits
+    assert [t["is_best"] for t in first].count(True) == 1
+    search(rows=df.where("place_id <> 'p7'"))
+    assert len(fits) == 4
+
+
+def test_draws_stay_in_their_ranges():
+    trials = md.draw_trials(30)
+    assert trials == md.draw_trials(30) and [t["trial"] for t in trials] == list(range(30))
+    for t in trials:
+        assert 100 <= t["n_trees"] <= 500 and 3 <= t["max_depth"] <= 8 and 0.01 <= t["learning_rate"] <= 0.3
+        assert 0.6 <= t["row_sample"] <= 1 and 0.6 <= t["col_sample"] <= 1

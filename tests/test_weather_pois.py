@@ -70,3 +70,31 @@ def test_boxes_over_several_cells_and_shared_points(spark):
     cities = spark.createDataFrame(boxes, "city_id bigint, south double, west double, north double, east double")
     want = {(n, c) for n, lat, lon, _ in points for c, s, w, north, e in boxes if lat is not None and s <= lat <= north and w <= lon <= e}
     assert {(r.node_id, r.city_id) for r in po.bbox_filter(nodes, cities).collect()} == want
+
+
+def test_collected_points_of_interest(spark):
+    nodes = spark.createDataFrame(
+        [(1, 0.0, 0.0, {"amenity": "cafe", "addr:street": "Main"}), (1, 0.0, 0.0, {"amenity": "cafe", "addr:street": "Main"}),
+         (2, 1.5, 1.5, {"shop": "bakery"}), (3, 0.5, 0.5, {"highway": "crossing"}), (4, 9.0, 9.0, {"amenity": "bank"}),
+         (5, None, None, {"amenity": "bank"}), (6, 2.0, 4.0, {})],
+        "node_id bigint, latitude double, longitude double, tags map<string,string>")
+    ways = spark.createDataFrame(
+        [(1, [3, 6, 3], {"building": "retail"}), (2, [6, 3], {"shop": "x"}), (3, [3, 5], {"shop": "x"}), (4, [], {"shop": "x"}),
+         (5, [3], {"building": "house"})], "way_id bigint, node_ids array<bigint>, tags map<string,string>")
+    cities = spark.createDataFrame([(1, 0.0, 0.0, 2.0, 2.0), (2, 1.0, 1.0, 3.0, 3.0)],
+                                   "city_id bigint, south double, west double, north double, east double")
+    rows = {(r.city_id, r.element, r.element_id): r for r in po.collect_pois(nodes, ways, cities, "2026-03-02").collect()}
+    # The second way begins outside both boxes; its mean position doesn't count.
+    assert rows.keys() == {(1, "node", 1), (1, "node", 2), (2, "node", 2), (1, "way", 1)}
+    cafe, way = rows[1, "node", 1], rows[1, "way", 1]
+    assert (cafe.amenity, cafe.addr_street, cafe.name, cafe.source) == ("cafe", "Main", "", "osm_pbf")
+    assert (way.latitude, way.longitude) == pytest.approx((1.0, 5 / 3))
+    x, y = map(float, way.geometry.removeprefix("POINT (").rstrip(")").split())
+    assert (x, y) == (way.longitude, way.latitude)
+
+
+def test_categories_are_exact_and_may_overlap(spark):
+    rows = [(1, "node", 1, "pharmacy", "supermarket"), (1, "node", 2, "Bank", ""), (1, "way", 2, "fuel", "")]
+    pois = spark.createDataFrame(rows, "city_id bigint, element string, element_id bigint, amenity string, shop string")
+    assert {(r.element, r.element_id, r.category) for r in po.poi_categories(pois).collect()} == {
+        ("node", 1, "pharmacy"), ("node", 1, "supermarket"), ("way", 2, "fuel")}
