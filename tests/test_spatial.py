@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from siterank.operators import nearby
 from siterank.operators.spatial import nearest_distances, radius_counts
 
 
@@ -42,3 +43,22 @@ def test_nearest_and_counts_equal_brute_force(spark):
     for pid, a, b in pl:
         assert counts[pid].total_pois == sum(1 for x, y, _ in po if hav(a, b, x, y) <= 1000.0)
         assert counts[pid].cafes == sum(1 for x, y, cs in po if "cafe" in cs and hav(a, b, x, y) <= 1000.0)
+
+
+def test_crowded_cells_far_north_are_split_and_complete(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "BLOCK", 16)
+    rng = random.Random(5)
+    spot = lambda: (64 + rng.uniform(-0.02, 0.02), -13.8 + rng.uniform(-0.04, 0.04))
+    pl = [(f"p{i}", *spot()) for i in range(300)]
+    po = [(*spot(), [rng.choice(["cafe", "bank"])]) for _ in range(400)]
+    po += po[:50] + [(64.0, -13.8, [])] * 40  # several at one spot
+    places = spark.createDataFrame(pl, "place_id string, latitude double, longitude double")
+    pois = spark.createDataFrame(po, "latitude double, longitude double, cats array<string>")
+    reach = nearby.Grid(500.0).neighbourhood(nearby.F.col("latitude"), nearby.F.col("longitude"))
+    assert nearby.blocks(places.withColumn("_cell", reach), ["place_id"]).where("size(place_id) < 40").count() > 20
+    counts = {r.place_id: (r.total_pois, r.cafes) for r in radius_counts(places, pois, [("cafe", "cafes")], 500.0).collect()}
+    near = {r.place_id: r.distance_m for r in nearest_distances(places, pois, ["bank"]).collect()}
+    for pid, a, b in pl:
+        within = [cs for x, y, cs in po if hav(a, b, x, y) <= 500.0]
+        assert counts[pid] == (len(within), sum("cafe" in cs for cs in within))
+        assert near[pid] == pytest.approx(min(hav(a, b, x, y) for x, y, cs in po if "bank" in cs), rel=1e-9)
