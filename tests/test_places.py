@@ -83,3 +83,15 @@ def test_peer_stats_hand_case(spark):
                                "place_id string, city_id bigint, district string, place_type string, success_score double")
     got = {r.place_id: (r.type_count_in_district, r.type_avg_score, r.above_type_avg) for r in competition_stats(df).collect()}
     assert got == {"a": (3, 50.0, 0), "b": (3, 50.0, 0), "c": (3, 50.0, 1)}
+
+
+def test_a_response_is_parsed_once_for_all_its_columns(spark, capsys):
+    body = F.concat(F.lit('{"places": [{"id": "p'), F.col("id"), F.lit('", "rating": 4}]}'))
+    responses = spark.range(3).select(
+        F.col("id").alias("response_id"), F.lit("c").alias("city_id"), F.lit("d").alias("district"), F.lit(0).alias("district_ord"),
+        F.lit("cafe").alias("place_type"), F.lit(0).alias("type_ord"), F.lit(200).alias("http_status"), body.alias("body"))
+    found = pl.places_ingest(responses)
+    assert sorted(r["place_id"] for r in found.collect()) == ["p0", "p1", "p2"]
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("from_json(") == 2  # the response, and the list in it
