@@ -81,6 +81,19 @@ def test_tree_shap_equals_weighted_subsets():
         assert got == pytest.approx(want)
 
 
+def test_cases_of_a_leaf_are_worked_out_once(monkeypatch):
+    """Many rows get the values that each would get alone, and don't multiply the work."""
+    rng = np.random.default_rng(3)
+    nodes = {i: {"prediction": float(i), "cover": 2.0 ** (4 - (i + 1).bit_length()), "leftChild": 2 * i + 1 if i < 7 else -1,
+                 "rightChild": 2 * i + 2, "feature": i % 3, "threshold": float(i % 4)} for i in range(15)}
+    tree, rows = ex._leaf_paths(nodes), rng.integers(-1, 5, (3000, 3)).astype(float)
+    alone = np.concatenate([ex.tree_contributions(row[None], tree) for row in rows])
+    worked_out, plain = [], ex._leaf_contributions
+    monkeypatch.setattr(ex, "_leaf_contributions", lambda met, t: worked_out.append(len(met)) or plain(met, t))
+    assert np.allclose(ex.tree_contributions(rows, tree), alone)
+    assert sum(worked_out) <= 2 ** tree.feature.shape[1]
+
+
 def test_segment_contributions_add_up(spark):
     df, x, _ = matrix(spark)
     inputs = ["a", "b", "c", "k"]
