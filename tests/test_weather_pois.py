@@ -98,3 +98,9 @@ def test_categories_are_exact_and_may_overlap(spark):
     pois = spark.createDataFrame(rows, "city_id bigint, element string, element_id bigint, amenity string, shop string")
     assert {(r.element, r.element_id, r.category) for r in po.poi_categories(pois).collect()} == {
         ("node", 1, "pharmacy"), ("node", 1, "supermarket"), ("way", 2, "fuel")}
+
+
+def test_weather_bodies_are_parsed_once(spark):
+    responses = spark.range(1).selectExpr("id response_id", "id city_id", "200 http_status", "current_timestamp() requested_at", "string(id) body")
+    plan = we.weather_ingest(responses)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
