@@ -1,6 +1,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from siterank.operators import nearby
@@ -62,3 +63,10 @@ def test_crowded_cells_far_north_are_split_and_complete(spark, monkeypatch):
         within = [cs for x, y, cs in po if hav(a, b, x, y) <= 500.0]
         assert counts[pid] == (len(within), sum("cafe" in cs for cs in within))
         assert near[pid] == pytest.approx(min(hav(a, b, x, y) for x, y, cs in po if "bank" in cs), rel=1e-9)
+
+
+def test_a_block_of_points_meets_the_places_around_it_together():
+    # Five pairs of blocks with 2, 1, 3, 0 and 2 places; the first, third and last have the same block of points.
+    cell, part, offsets = np.array([7, 7, 7, 9, 7]), np.array([0, 1, 0, 0, 0]), np.array([0, 2, 3, 6, 6, 8])
+    met = [(cell[pair], part[pair], places.tolist()) for pair, places in nearby.meetings(cell, part, offsets)]
+    assert met == [(7, 0, [0, 1, 3, 4, 5, 6, 7]), (7, 1, [2])]
