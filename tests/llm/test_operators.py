@@ -72,6 +72,12 @@ def test_token_files_round_trip(spark, docs, tmp_path, vocabulary):
         at += r["n_tokens"]
 
 
+def test_a_worker_forgets_its_words():
+    assert tokens.word_encoder(tokens.tokenizer_file("word_bpe_49k.json")).encode(["one"])
+    bitpack.forget_words()
+    assert tokens.word_encoder.cache_info().currsize == 0
+
+
 def test_exact_duplicates(docs):
     rows = exact_dedup.exact_duplicates(docs).collect()
     kept = {r["doc_id"]: r["keep_id"] for r in rows}
